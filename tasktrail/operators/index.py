@@ -23,7 +23,7 @@ def build_postings(docs: DataFrame) -> DataFrame:
     store is after an upsert - the count needs no further shuffle.
     """
     toks = docs.select("task", "id", tokens(F.col("content")).alias("_t"))
-    exploded = toks.select("task", "id", F.size("_t").alias("dl"),
+    exploded = toks.select("task", "id", F.size("_t").cast("bigint").alias("dl"),
                            F.explode("_t").alias("term"))
     return (exploded.groupBy("task", "id", "dl", "term")
             .agg(F.count(F.lit(1)).alias("tf"))

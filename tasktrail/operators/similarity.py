@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tasktrail.functions.text import tokens
 
@@ -62,7 +63,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
     return t.select("task", "id", F.array_sort(F.array_distinct(sh)).alias("shingles"))
 
 
-@F.pandas_udf("array<bigint>")
+@F.pandas_udf(T.ArrayType(T.LongType()))
 def minhash_signature(shingles: pd.Series) -> pd.Series:
     """MinHash signature of each shingle set: ``NUM_HASHES`` minima."""
     out = []

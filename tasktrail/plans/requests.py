@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tasktrail.operators import bloom as BL
 from tasktrail.operators import requests as R
 from tasktrail.plans.activity import activity_poll_rows
+from tasktrail.session import work_root
 from tasktrail.sources.tables import read_table
 
 # Requests older than this are forgotten by the expiry and recrawl jobs.
@@ -65,6 +66,7 @@ def visited_expiry(spark: SparkSession, tables_dir: str, now: dt.datetime = DEFA
 def recrawl_expired(spark: SparkSession, tables_dir: str,
                     ttl_seconds: int = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Requests admitted when a pair is new or its last admission is ``ttl`` old."""
+    work_root(spark)
     admitted = R.recrawl_admissions(accepted_requests(spark, tables_dir), ttl_seconds,
                                     checkpoint=lambda df: df.checkpoint())
     return admitted.select("task", "url_key", "seq", "arrived_at", "url", "depth",

@@ -9,6 +9,7 @@ ever overwrites a path another run is reading.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -35,19 +37,21 @@ def build_session(master: str | None = None, app_name: str = "tasktrail",
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for materialized tables, from ``spark.checkpoint.dir``."""
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            root = None
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for materialized tables, from ``spark.checkpoint.dir``.
+
+    A local-mode session without the setting (a single machine, as in tests)
+    gets a fresh temporary folder; any other session must name shared storage.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "reachable by every executor")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "reachable by every executor")
+        root = tempfile.mkdtemp(prefix="tasktrail-")
+        sc.setCheckpointDir(root)
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
