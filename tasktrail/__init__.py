@@ -17,3 +17,11 @@ Layout:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python steps (the HTML flattener, MinHash signatures) are shipped to the
+# executors by value, so workers need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
