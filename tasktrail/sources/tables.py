@@ -75,10 +75,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def read_stream(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files at ``path`` with the declared schema of feed ``name``."""
+    """Stream feed ``name`` from ``path`` with its declared schema.
+
+    ``path`` is a folder of Parquet files (new files are new input) or a
+    single file, which is streamed from its folder through a file-name filter.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    folder, _, file_name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", file_name).parquet(folder or ".")

@@ -1,0 +1,95 @@
+"""Versioned, bucketed tables that micro-batches update without overwriting readers.
+
+A table lives under ``root`` as ``v=<batch>/bucket=<b>/part-*.parquet``.
+Rows go to bucket ``pmod(xxhash64(key), buckets)``.  Batch ``n`` rewrites
+only the buckets it touches into the new folder ``v=n``; the current table
+is, per bucket, the newest complete version (one with a ``_SUCCESS`` marker).
+A replayed batch overwrites its own ``v=n`` folder, which no reader uses
+until it is complete, so replays and restarts leave the table unchanged.
+Other buckets are never rewritten, so a batch costs the size of the buckets
+it changes, not the size of the table.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+DEFAULT_BUCKETS = 64
+
+_VERSION = re.compile(r"/v=(\d+)/bucket=(\d+)$")
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(path)
+    return [s.getPath().toString() for s in statuses] if statuses else []
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def bucket_of(keys: list[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+class VersionedTable:
+    """A bucketed table whose buckets are replaced per batch version."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 buckets: int = DEFAULT_BUCKETS, schema: str | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets
+        self.schema = schema
+
+    def _complete_versions(self) -> set[int]:
+        done = set()
+        for p in _glob(self.spark, f"{self.root}/v=*/_SUCCESS"):
+            m = re.search(r"/v=(\d+)/_SUCCESS$", p)
+            if m:
+                done.add(int(m.group(1)))
+        return done
+
+    def bucket_paths(self, before: int | None = None) -> dict[int, str]:
+        """Newest complete version folder of each bucket (versions < ``before``)."""
+        done = self._complete_versions()
+        best: dict[int, tuple[int, str]] = {}
+        for p in _glob(self.spark, f"{self.root}/v=*/bucket=*"):
+            m = _VERSION.search(p)
+            if not m:
+                continue
+            v, b = int(m.group(1)), int(m.group(2))
+            if v not in done or (before is not None and v >= before):
+                continue
+            if b not in best or v > best[b][0]:
+                best[b] = (v, p)
+        return {b: p for b, (v, p) in best.items()}
+
+    def read(self, before: int | None = None, only_buckets: DataFrame | None = None
+             ) -> DataFrame | None:
+        """The current table (versions before ``before``), with its ``bucket`` column."""
+        paths = self.bucket_paths(before)
+        if not paths:
+            return None
+        df = self.spark.read.option("basePath", self.root).parquet(*paths.values())
+        df = df.drop("v")
+        if only_buckets is not None:
+            df = df.join(only_buckets, "bucket", "left_semi")
+        return df
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("bucket", bucket_of(self.keys, self.buckets))
+
+    def write_version(self, df: DataFrame, version: int) -> None:
+        """Write the rows of the changed buckets as version ``version``."""
+        (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/v={version}"))
