@@ -3,7 +3,10 @@
 A table lives under ``root`` as ``v=<batch>/bucket=<b>/part-*.parquet``.
 Rows go to bucket ``pmod(xxhash64(key), buckets)``.  Batch ``n`` rewrites
 only the buckets it touches into the new folder ``v=n``; the current table
-is, per bucket, the newest complete version (one with a ``_SUCCESS`` marker).
+is, per bucket, the newest complete version (one with a ``_SUCCESS`` marker)
+that touched it; each version lists the buckets it touched as empty
+``_touched-<b>`` marker files, so a touched bucket left with no rows reads as
+empty instead of falling back to an older version.
 A replayed batch overwrites its own ``v=n`` folder, which no reader uses
 until it is complete, so replays and restarts leave the table unchanged.
 Other buckets are never rewritten, so a batch costs the size of the buckets
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 _VERSION = re.compile(r"/v=(\d+)/bucket=(\d+)$")
+_TOUCHED = re.compile(r"/v=(\d+)/_touched-(\d+)$")
 
 
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,6 +34,12 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in statuses] if statuses else []
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -60,19 +70,24 @@ class VersionedTable:
         return done
 
     def bucket_paths(self, before: int | None = None) -> dict[int, str]:
-        """Newest complete version folder of each bucket (versions < ``before``)."""
+        """Folder of each non-empty bucket in its newest complete version that
+        touched it (versions < ``before``)."""
         done = self._complete_versions()
-        best: dict[int, tuple[int, str]] = {}
-        for p in _glob(self.spark, f"{self.root}/v=*/bucket=*"):
-            m = _VERSION.search(p)
+        newest: dict[int, int] = {}
+        for p in _glob(self.spark, f"{self.root}/v=*/_touched-*"):
+            m = _TOUCHED.search(p)
             if not m:
                 continue
             v, b = int(m.group(1)), int(m.group(2))
             if v not in done or (before is not None and v >= before):
                 continue
-            if b not in best or v > best[b][0]:
-                best[b] = (v, p)
-        return {b: p for b, (v, p) in best.items()}
+            newest[b] = max(v, newest.get(b, v))
+        folders = {}
+        for p in _glob(self.spark, f"{self.root}/v=*/bucket=*"):
+            m = _VERSION.search(p)
+            if m:
+                folders[(int(m.group(1)), int(m.group(2)))] = p
+        return {b: folders[(v, b)] for b, v in newest.items() if (v, b) in folders}
 
     def read(self, before: int | None = None, only_buckets: DataFrame | None = None
              ) -> DataFrame | None:
@@ -89,7 +104,9 @@ class VersionedTable:
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", bucket_of(self.keys, self.buckets))
 
-    def write_version(self, df: DataFrame, version: int) -> None:
-        """Write the rows of the changed buckets as version ``version``."""
+    def write_version(self, df: DataFrame, version: int, touched) -> None:
+        """Write the rows of the ``touched`` buckets as version ``version``."""
         (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
          .parquet(f"{self.root}/v={version}"))
+        for b in touched:
+            _touch(self.spark, f"{self.root}/v={version}/_touched-{b}")
