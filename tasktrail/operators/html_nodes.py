@@ -208,9 +208,18 @@ def _flatten_batches(batches):
 
 
 def page_nodes(pages: DataFrame, key_col: str = "snapshot_id", url_col: str = "url",
-               html_col: str = "html") -> DataFrame:
-    """The node table of ``pages`` (one Python pass per page, Arrow-batched)."""
-    prepped = pages.select(F.col(key_col).cast("bigint").alias("page_key"),
-                           F.col(url_col).alias("base_url"),
-                           F.regexp_replace(F.col(html_col), BR_RUN, "</p><p>").alias("html"))
+               html_col: str = "html", partitions: int | None = None) -> DataFrame:
+    """The node table of ``pages`` (one Python pass per page, Arrow-batched).
+
+    Pages are hash-partitioned by key into ``partitions`` parts (default:
+    ``spark.sql.shuffle.partitions``) before parsing.  Parsing is CPU-bound
+    while markup compresses well, so size-based coalescing of the input would
+    leave the parse to a few tasks; an explicit count spreads it over all cores.
+    """
+    spark = pages.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    prepped = (pages.select(F.col(key_col).cast("bigint").alias("page_key"),
+                            F.col(url_col).alias("base_url"),
+                            F.regexp_replace(F.col(html_col), BR_RUN, "</p><p>").alias("html"))
+               .repartition(n, "page_key"))
     return prepped.mapInPandas(_flatten_batches, NODE_SCHEMA)
