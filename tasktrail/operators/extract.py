@@ -17,8 +17,11 @@ The classic readability heuristics, applied to a whole corpus at once:
    empty without step 1's unlikely-node removal.
 
 Every step keys on ``page_key``; nothing gathers more than one page's
-elements in one place.  Subtree aggregates use the ``ancestors`` list of
-each node (an equi-join on ``(page_key, ancestor)``).
+elements in one place.  Removing a subtree only clears the ``alive`` flag of
+its nodes, so node ids keep their pre-order meaning: the subtree of element
+``e`` is the id range ``e.node_id .. e.end_id``, and any subtree sum is the
+difference of two running sums in document order - one window per page and
+one equi-join, instead of a row per (node, ancestor) pair.
 """
 
 from __future__ import annotations
@@ -70,23 +73,64 @@ def tag_score(tag: Column) -> Column:
             .otherwise(0))
 
 
-def _with_self(nodes: DataFrame) -> DataFrame:
-    """``page_key, node_id, a``: every (node, enclosing element or itself) pair."""
-    return nodes.select("page_key", "node_id",
-                        F.explode(F.concat("ancestors", F.array("node_id"))).alias("a"))
+def with_alive(nodes: DataFrame) -> DataFrame:
+    """The node table with an ``alive`` flag (all true when not yet present) and,
+    per text node, its collapsed length ``tl`` and comma count ``tc``, computed
+    once for every later stage."""
+    if "alive" in nodes.columns:
+        return nodes
+    is_text = F.col("tag") == TEXT
+    return (nodes.withColumn("alive", F.lit(True))
+            .withColumn("tl", F.when(is_text, F.length(F.regexp_replace("text", _WS, " ")))
+                        .otherwise(0))
+            .withColumn("tc", F.when(is_text, F.length("text")
+                                     - F.length(F.regexp_replace("text", ",", "")))
+                        .otherwise(0)))
 
 
-def _drop_subtrees(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Nodes outside the subtrees of ``roots`` (``page_key, root``)."""
-    gone = (_with_self(nodes)
-            .join(roots.withColumnRenamed("root", "a"), ["page_key", "a"], "left_semi")
-            .select("page_key", "node_id").distinct())
-    return nodes.join(gone, ["page_key", "node_id"], "left_anti")
+def _is_element(tag: Column) -> Column:
+    return ~tag.isin(TEXT, ROOT)
+
+
+def _mark_dead(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Clear ``alive`` on the subtrees of ``roots`` (``page_key, root``).
+
+    The roots of a page travel as one small array joined by ``page_key``; a
+    node dies when it or one of its ancestors is in it.
+    """
+    sets = roots.groupBy("page_key").agg(F.collect_set("root").alias("_dead"))
+    hit = F.arrays_overlap(F.concat("ancestors", F.array("node_id")), F.col("_dead"))
+    return (nodes.join(sets, "page_key", "left")
+            .withColumn("alive", F.col("alive") & ~F.coalesce(hit, F.lit(False)))
+            .drop("_dead"))
+
+
+def _keep_inside(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Clear ``alive`` on every node outside the subtrees of ``roots``."""
+    sets = roots.groupBy("page_key").agg(F.collect_set("node_id").alias("_keep"))
+    hit = F.arrays_overlap(F.concat("ancestors", F.array("node_id")), F.col("_keep"))
+    return (nodes.join(sets, "page_key", "left")
+            .withColumn("alive", F.col("alive") & F.coalesce(hit, F.lit(False)))
+            .drop("_keep"))
+
+
+def subtree_sums(nodes: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """``page_key, node_id`` and, per name, the sum of its value over the node's
+    strict descendants: running sum at ``end_id`` minus running sum at the node."""
+    w = (Window.partitionBy("page_key").orderBy("node_id")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cum = nodes.select("page_key", "node_id", "end_id",
+                       *[F.sum(v).over(w).alias(k) for k, v in values.items()])
+    ends = cum.select("page_key", F.col("node_id").alias("end_id"),
+                      *[F.col(k).alias(f"_end_{k}") for k in values])
+    return (cum.join(ends, ["page_key", "end_id"])
+            .select("page_key", "node_id",
+                    *[(F.col(f"_end_{k}") - F.col(k)).alias(k) for k in values]))
 
 
 def body_of(nodes: DataFrame) -> DataFrame:
-    """``page_key, body_id``: the first ``body`` element, else the root."""
-    bodies = (nodes.filter(F.col("tag") == "body").groupBy("page_key")
+    """``page_key, body_id``: the first live ``body`` element, else the root."""
+    bodies = (nodes.filter((F.col("tag") == "body") & F.col("alive")).groupBy("page_key")
               .agg(F.min("node_id").alias("body_id")))
     return (nodes.filter(F.col("tag") == ROOT).select("page_key")
             .join(bodies, "page_key", "left")
@@ -95,43 +139,48 @@ def body_of(nodes: DataFrame) -> DataFrame:
 
 def prune_boilerplate(nodes: DataFrame, keep_unlikely: bool = False,
                       negate_maybe: bool = False) -> DataFrame:
-    """Remove unlikely subtrees and rename text-only ``div`` elements to ``p``.
+    """Mark unlikely subtrees dead and rename text-only ``div`` elements to ``p``.
 
     An element is unlikely when its class and id match UNLIKELY and (by
     default, as the service does) also MAYBE; ``negate_maybe=True`` applies
     the intended "and not MAYBE" test.  ``body`` is never removed.  A ``div``
     whose original content holds no element named by DIV_TO_P becomes ``p``.
     """
-    elems = nodes.filter(~F.col("tag").isin(TEXT, ROOT))
-    kept = nodes
-    if not keep_unlikely:
-        m = _match_string(F.col("cls"), F.col("eid"))
-        maybe = m.rlike(_rx(MAYBE))
-        cond = m.rlike(_rx(UNLIKELY)) & (~maybe if negate_maybe else maybe)
-        roots = (elems.filter(cond & ~F.col("tag").isin("body", "html"))
-                 .select("page_key", F.col("node_id").alias("root")))
-        kept = _drop_subtrees(nodes, roots)
-    block_holders = (nodes.filter(~F.col("tag").isin(TEXT, ROOT) & F.col("tag").rlike(_BLOCK_TAG))
-                     .select("page_key", F.explode("ancestors").alias("node_id")).distinct())
-    to_p = (elems.filter(F.col("tag") == "div").select("page_key", "node_id")
-            .join(block_holders, ["page_key", "node_id"], "left_anti")
+    nodes = with_alive(nodes)
+    blocks = subtree_sums(nodes, {"_blocks": F.when(
+        _is_element(F.col("tag")) & F.col("tag").rlike(_BLOCK_TAG), 1).otherwise(0)})
+    to_p = (blocks.filter(F.col("_blocks") == 0).select("page_key", "node_id")
             .withColumn("_to_p", F.lit(True)))
-    return (kept.join(to_p, ["page_key", "node_id"], "left")
-            .withColumn("tag", F.when(F.col("_to_p"), F.lit("p")).otherwise(F.col("tag")))
-            .drop("_to_p"))
+    renamed = (nodes.join(to_p, ["page_key", "node_id"], "left")
+               .withColumn("tag", F.when((F.col("tag") == "div") & F.col("_to_p"), F.lit("p"))
+                           .otherwise(F.col("tag")))
+               .drop("_to_p"))
+    if keep_unlikely:
+        return renamed
+    m = _match_string(F.col("cls"), F.col("eid"))
+    maybe = m.rlike(_rx(MAYBE))
+    cond = m.rlike(_rx(UNLIKELY)) & (~maybe if negate_maybe else maybe)
+    roots = (nodes.filter(_is_element(F.col("tag")) & cond & ~F.col("tag").isin("body", "html"))
+             .select("page_key", F.col("node_id").alias("root")))
+    return _mark_dead(renamed, roots)
 
 
 def element_text(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Exact inner text of selected elements: the subtree's text in document
-    order, white-space runs as one space, trimmed.  ``roots``: ``page_key,
-    node_id``."""
-    texts = (nodes.filter(F.col("tag") == TEXT)
+    """Exact inner text of selected elements: their live text nodes in document
+    order, a space at block boundaries, white-space runs as one space, trimmed.
+
+    ``roots`` (``page_key, node_id``) travel per page as a small array; each
+    text node keeps only the roots among its ancestors.
+    """
+    sets = roots.groupBy("page_key").agg(F.collect_set("node_id").alias("_roots"))
+    texts = (nodes.filter((F.col("tag") == TEXT) & F.col("alive"))
+             .join(sets, "page_key")
              .select("page_key", F.col("node_id").alias("tid"),
                      F.concat(F.when(F.col("space_before"), F.lit(" ")).otherwise(F.lit("")),
                               F.col("text")).alias("text"),
-                     F.explode("ancestors").alias("node_id")))
-    joined = (texts.join(roots.select("page_key", "node_id"), ["page_key", "node_id"])
-              .groupBy("page_key", "node_id")
+                     F.explode(F.filter("_roots", lambda r: F.array_contains(F.col("ancestors"), r)))
+                     .alias("node_id")))
+    joined = (texts.groupBy("page_key", "node_id")
               .agg(F.array_join(F.transform(
                   F.array_sort(F.collect_list(F.struct("tid", "text"))),
                   lambda s: s["text"]), "").alias("raw")))
@@ -147,56 +196,58 @@ def comma_pieces(text: Column) -> Column:
 
 
 def block_features(nodes: DataFrame) -> DataFrame:
-    """Per element: ``text_len``, ``link_len``, ``density``, ``pieces``,
+    """Per live element: ``text_len``, ``link_len``, ``density``, ``pieces``,
     ``weight`` and descendant counts of ``img, li, p, input, embed``.
 
     Lengths add up per text node with white space collapsed, so a subtree's
-    length is a sum, not a concatenation; pieces count its commas.
+    length is a sum, not a concatenation; pieces count its commas.  All of
+    them are running-sum differences over the live nodes.
     """
-    anchors = nodes.filter(F.col("tag") == "a").select("page_key", F.col("node_id").alias("a"))
-    texts = nodes.filter(F.col("tag") == TEXT).select(
-        "page_key", "node_id", "ancestors",
-        F.length(F.regexp_replace("text", _WS, " ")).alias("tl"),
-        (F.length("text") - F.length(F.regexp_replace("text", ",", ""))).alias("tc"))
-    in_link = (texts.select("page_key", "node_id", F.explode("ancestors").alias("a"))
-               .join(anchors, ["page_key", "a"], "left_semi")
-               .select("page_key", "node_id").distinct().withColumn("in_a", F.lit(True)))
-    texts = texts.join(in_link, ["page_key", "node_id"], "left")
-    text_agg = (texts.select("page_key", "tl", "tc", "in_a", F.explode("ancestors").alias("node_id"))
-                .groupBy("page_key", "node_id")
-                .agg(F.sum("tl").alias("text_len"),
-                     F.sum(F.when(F.col("in_a"), F.col("tl")).otherwise(0)).alias("link_len"),
-                     F.sum("tc").alias("commas")))
-    elems = nodes.filter(~F.col("tag").isin(TEXT, ROOT))
-    desc = (elems.select("page_key", "tag", "src", F.explode("ancestors").alias("node_id"))
-            .groupBy("page_key", "node_id")
-            .agg(F.count_if(F.col("tag") == "img").alias("n_img"),
-                 F.count_if(F.col("tag") == "li").alias("n_li"),
-                 F.count_if(F.col("tag") == "p").alias("n_p"),
-                 F.count_if(F.col("tag") == "input").alias("n_input"),
-                 F.count_if((F.col("tag") == "embed")
-                            & ~F.coalesce(F.col("src"), F.lit("")).rlike(_rx(VIDEO)))
-                 .alias("n_embed")))
-    text_len = F.coalesce(F.col("text_len"), F.lit(0)).cast("long")
-    link_len = F.coalesce(F.col("link_len"), F.lit(0)).cast("long")
-    return (elems.select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src")
-            .join(text_agg, ["page_key", "node_id"], "left")
-            .join(desc, ["page_key", "node_id"], "left")
+    nodes = with_alive(nodes)
+    return _block_features(nodes)
+
+
+def _block_features(nodes: DataFrame) -> DataFrame:
+
+    anchors = (nodes.filter((F.col("tag") == "a") & F.col("alive")).groupBy("page_key")
+               .agg(F.collect_set("node_id").alias("_anchors")))
+    n = nodes.join(anchors, "page_key", "left")
+    live_text = F.col("alive") & (F.col("tag") == TEXT)
+    tl = F.when(live_text, F.col("tl")).otherwise(0)
+    in_a = F.coalesce(F.arrays_overlap("ancestors", "_anchors"), F.lit(False))
+
+    def count(cond: Column) -> Column:
+        return F.when(F.col("alive") & cond, 1).otherwise(0)
+
+    sums = subtree_sums(n, {
+        "text_len": tl,
+        "link_len": F.when(in_a, tl).otherwise(0),
+        "commas": F.when(live_text, F.col("tc")).otherwise(0),
+        "n_img": count(F.col("tag") == "img"),
+        "n_li": count(F.col("tag") == "li"),
+        "n_p": count(F.col("tag") == "p"),
+        "n_input": count(F.col("tag") == "input"),
+        "n_embed": count((F.col("tag") == "embed")
+                         & ~F.coalesce(F.col("src"), F.lit("")).rlike(_rx(VIDEO))),
+    })
+    text_len = F.col("text_len").cast("long")
+    link_len = F.col("link_len").cast("long")
+    return (nodes.filter(F.col("alive") & _is_element(F.col("tag")))
+            .select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src")
+            .join(sums, ["page_key", "node_id"])
             .select("page_key", "node_id", "parent_id", "tag",
                     text_len.alias("text_len"), link_len.alias("link_len"),
                     F.coalesce(F.try_divide(link_len, text_len), F.lit(0.0)).alias("density"),
-                    (F.coalesce(F.col("commas"), F.lit(0)) + 1).alias("pieces"),
+                    (F.col("commas") + 1).alias("pieces"),
                     class_weight(F.col("cls"), F.col("eid")).alias("weight"),
-                    *[F.coalesce(F.col(c), F.lit(0)).alias(c)
-                      for c in ("n_img", "n_li", "n_p", "n_input", "n_embed")],
-                    "src"))
+                    "n_img", "n_li", "n_p", "n_input", "n_embed", "src"))
 
 
 def paragraph_points(nodes: DataFrame) -> DataFrame:
     """``page_key, cand, points, first_p, level`` from each paragraph of 25+
     characters: ``1 + pieces + min(len div 100, 3)`` to the parent (level 0)
     and half, rounded down, to the grandparent (level 1)."""
-    paras = nodes.filter(F.col("tag") == "p").select(
+    paras = nodes.filter((F.col("tag") == "p") & F.col("alive")).select(
         "page_key", "node_id", "parent_id",
         F.element_at("ancestors", -2).alias("grand_id"))
     text = element_text(nodes, paras)
@@ -285,20 +336,15 @@ def main_text(nodes: DataFrame, selected: DataFrame, separator: str = " ") -> Da
 
 
 def article_nodes(nodes: DataFrame, selected: DataFrame) -> DataFrame:
-    """Nodes inside the selected blocks, with ``is_root`` marking the blocks."""
-    roots = selected.select("page_key", F.col("node_id").alias("a"))
-    inside = (_with_self(nodes).join(roots, ["page_key", "a"], "left_semi")
-              .select("page_key", "node_id").distinct())
-    return (nodes.join(inside, ["page_key", "node_id"], "left_semi")
-            .join(selected.withColumn("is_root", F.lit(True)), ["page_key", "node_id"], "left")
-            .withColumn("is_root", F.coalesce("is_root", F.lit(False))))
+    """The node table with only the selected blocks' subtrees left alive."""
+    return _keep_inside(nodes, selected.select("page_key", "node_id"))
 
 
 def clean_article(article: DataFrame) -> DataFrame:
     """Remove forms, objects, ``h1``, a lone ``h2``, iframes (video embeds stay)
     and headings with negative weight or link density above 0.33."""
     feats = block_features(article)
-    h2 = (article.filter(F.col("tag") == "h2").groupBy("page_key")
+    h2 = (article.filter((F.col("tag") == "h2") & F.col("alive")).groupBy("page_key")
           .agg(F.count(F.lit(1)).alias("n_h2")))
     video = F.coalesce(F.col("src"), F.lit("")).rlike(_rx(VIDEO))
     first = (feats.join(h2, "page_key", "left")
@@ -308,7 +354,7 @@ def clean_article(article: DataFrame) -> DataFrame:
                      | (F.col("tag").isin("h1", "h2")
                         & ((F.col("weight") < 0) | (F.col("density") > 0.33))))
              .select("page_key", F.col("node_id").alias("root")))
-    return _drop_subtrees(article, first)
+    return _mark_dead(article, first)
 
 
 def _identity(df: DataFrame) -> DataFrame:
@@ -352,17 +398,17 @@ def drop_junk_blocks(article: DataFrame, body_roots: DataFrame | None = None,
                       | ((F.col("n_embed") == 1) & (F.col("text_len") < 75))
                       | (F.col("n_embed") > 1))))
         roots = blocks.filter(junk).select("page_key", F.col("node_id").alias("root"))
-        current = materialize(_drop_subtrees(current, roots))
+        current = materialize(_mark_dead(current, roots))
     feats = block_features(current)
     empty_p = (feats.filter((F.col("tag") == "p") & (F.col("text_len") == 0)
                             & (F.col("n_img") == 0) & (F.col("n_embed") == 0))
                .select("page_key", F.col("node_id").alias("root")))
-    return _drop_subtrees(current, empty_p)
+    return _mark_dead(current, empty_p)
 
 
 def article_links(cleaned: DataFrame) -> DataFrame:
     """``page_key, links``: resolved ``href`` of each ``a`` left, in order, repeats kept."""
-    a = cleaned.filter((F.col("tag") == "a") & F.col("href").isNotNull())
+    a = cleaned.filter((F.col("tag") == "a") & F.col("href").isNotNull() & F.col("alive"))
     return (a.groupBy("page_key")
             .agg(F.transform(F.array_sort(F.collect_list(F.struct("node_id", "href"))),
                              lambda s: s["href"]).alias("links")))
@@ -379,7 +425,8 @@ def _pass(nodes: DataFrame, keep_unlikely: bool, separator: str, materialize) ->
     article = m(article_nodes(pruned, selected))
     body_roots = best.filter(F.col("is_body")).select("page_key", F.col("top_id").alias("node_id"))
     cleaned = drop_junk_blocks(m(clean_article(article)), body_roots, m)
-    has_text = (cleaned.filter((F.col("tag") == TEXT) & F.col("text").rlike(r"(?U)\S"))
+    has_text = (cleaned.filter((F.col("tag") == TEXT) & F.col("alive")
+                               & F.col("text").rlike(r"(?U)\S"))
                 .select("page_key").distinct().withColumn("has_text", F.lit(True)))
     pages = nodes.filter(F.col("tag") == ROOT).select("page_key")
     return (pages.join(content, "page_key", "left")
@@ -400,7 +447,7 @@ def extract_content(nodes: DataFrame, separator: str = " ",
     DataFrame) writes each stage once: the node table is read many times per
     stage, and the cleaning rounds would otherwise nest their plans.
     """
-    nodes = materialize(nodes)
+    nodes = materialize(with_alive(nodes))
     first = materialize(_pass(nodes, False, separator, materialize))
     ok = first.filter(F.col("has_text"))
     retry_keys = first.filter(~F.col("has_text")).select("page_key")

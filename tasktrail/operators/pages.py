@@ -98,16 +98,17 @@ def dangling_by_host(edges: DataFrame) -> DataFrame:
 def subtree_text(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Concatenated text of each root's subtree, in document order.
 
-    ``roots`` has ``page_key, node_id``; text nodes find their roots through
-    their ancestor lists, an equi-join on ``(page_key, ancestor)``.
+    ``roots`` has ``page_key, node_id``.  A page's roots travel as one small
+    array; each text node keeps the roots among its ancestors.
     """
-    texts = (nodes.filter(F.col("tag") == "#text")
+    sets = roots.groupBy("page_key").agg(F.collect_set("node_id").alias("_roots"))
+    texts = (nodes.filter(F.col("tag") == "#text").join(sets, "page_key")
              .select("page_key", F.col("node_id").alias("tid"),
                      F.concat(F.when(F.col("space_before"), F.lit(" ")).otherwise(F.lit("")),
                               F.col("text")).alias("text"),
-                     F.explode("ancestors").alias("node_id")))
-    return (texts.join(roots.select("page_key", "node_id"), ["page_key", "node_id"])
-            .groupBy("page_key", "node_id")
+                     F.explode(F.filter("_roots", lambda r: F.array_contains(F.col("ancestors"), r)))
+                     .alias("node_id")))
+    return (texts.groupBy("page_key", "node_id")
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("tid", "text"))),
                                           lambda s: s["text"]), "").alias("text")))
 

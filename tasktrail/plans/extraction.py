@@ -25,7 +25,7 @@ def _pruned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def boilerplate_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Node table after unlikely subtrees go and text-only divs become paragraphs."""
-    return _pruned(spark, tables_dir)
+    return _pruned(spark, tables_dir).filter(F.col("alive")).drop("alive")
 
 
 def block_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,12 +77,12 @@ def _cleaned(spark: SparkSession, tables_dir: str, junk: bool):
 
 def article_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article nodes after forms, embeds and spurious headings are removed."""
-    return _cleaned(spark, tables_dir, junk=False)
+    return _cleaned(spark, tables_dir, junk=False).filter(F.col("alive")).drop("alive")
 
 
 def junk_block_drop(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article nodes after thin or link-heavy tables, lists and divs are removed."""
-    return _cleaned(spark, tables_dir, junk=True)
+    return _cleaned(spark, tables_dir, junk=True).filter(F.col("alive")).drop("alive")
 
 
 def article_links(spark: SparkSession, tables_dir: str) -> DataFrame:
