@@ -37,7 +37,7 @@ def decode_doc_events(raw: DataFrame) -> DataFrame:
               .when(J.json_string(v, "$.filename").isNull(), F.lit("no_filename"))
               .when(J.json_string(v, "$.task").isNull(), F.lit("no_task")))
     ok = F.col("reason").isNull()
-    return (raw.dropDuplicates(["seq"])
+    return (raw.select("seq", "arrived_at", "body").distinct()
             .withColumn("_v", J.parse(F.col("body")))
             .withColumn("reason", reason)
             .select("seq", "arrived_at", "body",

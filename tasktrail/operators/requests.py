@@ -31,7 +31,9 @@ def decode_requests(raw: DataFrame) -> DataFrame:
     negative (``negative``).  Accepted rows have a null ``reason``; rejected
     rows keep ``line`` with null fields.  Nothing is trimmed or case-folded.
     """
-    rows = raw.dropDuplicates(["seq"])
+    # Rows sharing a seq are copies of one message: a whole-row distinct keeps
+    # one, as a hash aggregate rather than a sort-based first-row pick.
+    rows = raw.select("seq", "arrived_at", "line").distinct()
     parts = F.split(F.rtrim(F.col("line")), " ", -1)
     return (rows
             .select("seq", "arrived_at", "line", parts.alias("_p"))
@@ -118,7 +120,7 @@ def expire_visited(visited: DataFrame, now: Column, ttl_seconds: int,
 
 
 def recrawl_admissions(requests: DataFrame, ttl_seconds: int, max_rounds: int = 10_000,
-                       checkpoint=None) -> DataFrame:
+                       checkpoint=None, prior: DataFrame | None = None) -> DataFrame:
     """Admit a request per ``(task, url_key)`` again once the last admission is
     at least ``ttl`` old; rows are taken in ``(arrived_at, seq)`` order.
 
@@ -127,20 +129,28 @@ def recrawl_admissions(requests: DataFrame, ttl_seconds: int, max_rounds: int =
     earliest row at or beyond the previous admission plus ``ttl`` - an
     aggregate with map-side reduction, so a hot key costs no more than any
     other.  Rounds stop when no key admits a row; their number is the longest
-    chain, about the time span over ``ttl``.  ``checkpoint`` cuts the lineage
-    of the shrinking remainder between rounds.
+    chain, about the time span over ``ttl``.  ``prior`` (``task, url_key,
+    last_at``) carries each key's last admission from earlier batches, so a
+    stream continues its chains.  ``checkpoint`` cuts the lineage of the
+    shrinking remainder between rounds.
     """
     ttl = F.make_interval(secs=F.lit(ttl_seconds))
     order = F.struct("arrived_at", "seq")
     rows = requests.select("task", "url_key", "seq", "arrived_at", "url", "depth",
                            F.col("user"))
-    admitted_parts = []
-    frontier = (rows.groupBy("task", "url_key")
-                .agg(F.min(F.struct("arrived_at", "seq")).alias("a"))
-                .select("task", "url_key", F.col("a.arrived_at").alias("last_at"),
-                        F.col("a.seq").alias("last_seq")))
     remaining = rows
+    if prior is not None:
+        remaining = (rows.join(prior.select("task", "url_key", "last_at"), ["task", "url_key"],
+                               "left")
+                     .filter(F.col("last_at").isNull()
+                             | (F.col("arrived_at") >= F.col("last_at") + ttl))
+                     .drop("last_at"))
+    admitted_parts = []
     for _ in range(max_rounds):
+        frontier = (remaining.groupBy("task", "url_key")
+                    .agg(F.min(order).alias("a"))
+                    .select("task", "url_key", F.col("a.arrived_at").alias("last_at"),
+                            F.col("a.seq").alias("last_seq")))
         if checkpoint is not None:
             frontier = checkpoint(frontier)
         admitted_parts.append(frontier.select("task", "url_key",
@@ -152,10 +162,6 @@ def recrawl_admissions(requests: DataFrame, ttl_seconds: int, max_rounds: int =
             remaining = checkpoint(remaining)
         if remaining.isEmpty():
             break
-        frontier = (remaining.groupBy("task", "url_key")
-                    .agg(F.min(order).alias("a"))
-                    .select("task", "url_key", F.col("a.arrived_at").alias("last_at"),
-                            F.col("a.seq").alias("last_seq")))
     admitted = admitted_parts[0]
     for part in admitted_parts[1:]:
         admitted = admitted.unionByName(part)
