@@ -451,12 +451,14 @@ def extract_content(nodes: DataFrame, separator: str = " ",
     first = materialize(_pass(nodes, False, separator, materialize))
     ok = first.filter(F.col("has_text"))
     retry_keys = first.filter(~F.col("has_text")).select("page_key")
-    retry_nodes = nodes.join(retry_keys, "page_key", "left_semi")
-    second = _pass(retry_nodes, True, separator, materialize)
 
     def with_status(df: DataFrame, s: Column) -> DataFrame:
         return df.select("page_key", "content", "links", s.alias("status"))
 
-    return (with_status(ok, F.lit("ok"))
-            .unionByName(with_status(second, F.when(F.col("has_text"), F.lit("ok"))
-                                     .otherwise(F.lit("unparsed")))))
+    result = with_status(ok, F.lit("ok"))
+    if retry_keys.isEmpty():
+        return result
+    retry_nodes = nodes.join(retry_keys, "page_key", "left_semi")
+    second = _pass(retry_nodes, True, separator, materialize)
+    return result.unionByName(with_status(second, F.when(F.col("has_text"), F.lit("ok"))
+                                          .otherwise(F.lit("unparsed"))))
