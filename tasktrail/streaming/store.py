@@ -46,6 +46,22 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def store_buckets(spark: SparkSession, root: str, wanted: int | None = None) -> int:
+    """The bucket count of the table set under ``root``, fixed at creation.
+
+    A new store takes ``wanted`` or ``spark.sql.shuffle.partitions`` (the
+    parallelism the session is sized for) and records it as an empty
+    ``_buckets-<n>`` marker; later runs read the marker, so the layout never
+    changes under existing data.
+    """
+    found = _glob(spark, f"{root}/_buckets-*")
+    if found:
+        return int(found[0].rsplit("-", 1)[1])
+    n = wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    _touch(spark, f"{root}/_buckets-{n}")
+    return n
+
+
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
