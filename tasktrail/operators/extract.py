@@ -243,14 +243,20 @@ def _block_features(nodes: DataFrame) -> DataFrame:
                     "n_img", "n_li", "n_p", "n_input", "n_embed", "src"))
 
 
-def paragraph_points(nodes: DataFrame) -> DataFrame:
+def paragraph_texts(nodes: DataFrame) -> DataFrame:
+    """``page_key, node_id, text`` of every live paragraph."""
+    paras = nodes.filter((F.col("tag") == "p") & F.col("alive")).select("page_key", "node_id")
+    return element_text(nodes, paras)
+
+
+def paragraph_points(nodes: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """``page_key, cand, points, first_p, level`` from each paragraph of 25+
     characters: ``1 + pieces + min(len div 100, 3)`` to the parent (level 0)
     and half, rounded down, to the grandparent (level 1)."""
     paras = nodes.filter((F.col("tag") == "p") & F.col("alive")).select(
         "page_key", "node_id", "parent_id",
         F.element_at("ancestors", -2).alias("grand_id"))
-    text = element_text(nodes, paras)
+    text = texts if texts is not None else element_text(nodes, paras)
     scored = (paras.join(text, ["page_key", "node_id"])
               .filter(F.length("text") >= MIN_PARAGRAPH)
               .withColumn("s", 1 + comma_pieces(F.col("text"))
@@ -264,10 +270,12 @@ def paragraph_points(nodes: DataFrame) -> DataFrame:
     return parent.filter(F.col("cand") > 0).unionByName(grand)
 
 
-def score_blocks(nodes: DataFrame, features: DataFrame) -> DataFrame:
+def score_blocks(nodes: DataFrame, features: DataFrame,
+                 texts: DataFrame | None = None) -> DataFrame:
     """Candidate scores: class weight plus tag value plus paragraph points,
-    scaled by ``1 - link density`` and truncated toward zero."""
-    pts = (paragraph_points(nodes).groupBy("page_key", "cand")
+    scaled by ``1 - link density`` and truncated toward zero.  ``texts`` are
+    the paragraph texts when already computed."""
+    pts = (paragraph_points(nodes, texts).groupBy("page_key", "cand")
            .agg(F.sum("points").alias("points"),
                 F.min(F.struct("first_p", "level")).alias("found")))
     f = features.withColumnRenamed("node_id", "cand")
@@ -299,7 +307,7 @@ def best_block(scores: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def select_siblings(nodes: DataFrame, features: DataFrame, scores: DataFrame,
-                    best: DataFrame) -> DataFrame:
+                    best: DataFrame, texts: DataFrame | None = None) -> DataFrame:
     """``page_key, node_id``: the winner and each qualifying sibling.
 
     A sibling stays with a score of at least ``max(10, trunc(0.2 top))``, or
@@ -312,7 +320,9 @@ def select_siblings(nodes: DataFrame, features: DataFrame, scores: DataFrame,
            .join(scores.select("page_key", "node_id", F.col("score").alias("sib_score")),
                  ["page_key", "node_id"], "left"))
     paras = sib.filter(F.col("tag") == "p").select("page_key", "node_id")
-    ptext = element_text(nodes, paras).withColumnRenamed("text", "ptext")
+    ptext = (element_text(nodes, paras) if texts is None
+             else texts.join(paras, ["page_key", "node_id"], "left_semi"))
+    ptext = ptext.withColumnRenamed("text", "ptext")
     sib = sib.join(ptext, ["page_key", "node_id"], "left")
     threshold = F.greatest(F.lit(10), (F.col("top_score") * 0.2).cast("long"))
     plen = F.length(F.coalesce(F.col("ptext"), F.lit("")))
@@ -418,9 +428,10 @@ def _pass(nodes: DataFrame, keep_unlikely: bool, separator: str, materialize) ->
     m = materialize
     pruned = m(prune_boilerplate(nodes, keep_unlikely=keep_unlikely))
     feats = m(block_features(pruned))
-    scores = m(score_blocks(pruned, feats))
+    texts = m(paragraph_texts(pruned))
+    scores = m(score_blocks(pruned, feats, texts))
     best = m(best_block(scores, pruned))
-    selected = m(select_siblings(pruned, feats, scores, best))
+    selected = m(select_siblings(pruned, feats, scores, best, texts))
     content = main_text(pruned, selected, separator)
     article = m(article_nodes(pruned, selected))
     body_roots = best.filter(F.col("is_body")).select("page_key", F.col("top_id").alias("node_id"))
