@@ -118,12 +118,13 @@ def hit_counts(requests: DataFrame, hits: DataFrame) -> DataFrame:
 
 def zero_hit_queries(requests: DataFrame, hits: DataFrame) -> DataFrame:
     """Per ``(task, first_word)``, how often it was asked when none of its requests hit."""
-    hit_ids = hits.select("request_id").distinct()
-    return (requests.join(hit_ids, "request_id", "left_anti")
-            .groupBy("task", "first_word").agg(F.count(F.lit(1)).alias("requests"))
-            .join(requests.join(hit_ids, "request_id", "left_semi")
-                  .select("task", "first_word").distinct(),
-                  ["task", "first_word"], "left_anti"))
+    per = hits.groupBy("request_id").agg(F.count(F.lit(1)).alias("hits"))
+    return (requests.join(per, "request_id", "left")
+            .groupBy("task", "first_word")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.max(F.coalesce("hits", F.lit(0))).alias("_most"))
+            .filter(F.col("_most") == 0)
+            .drop("_most"))
 
 
 def popular_queries(requests: DataFrame, k: int = DEFAULT_K) -> DataFrame:
