@@ -108,3 +108,13 @@ def test_host_and_expiry(spark):
     acc = R.accepted(R.decode_requests(_raw(spark, lines)))
     hosts = {r.host: r.requests for r in R.host_request_skew(acc).collect()}
     assert hosts == {"a.e.test": 1, "": 1, "b.test": 1}
+
+
+def test_approx_distinct_within_stated_error(spark, sf001):
+    from tasktrail.plans.requests import accepted_requests, approx_distinct_urls_per_task
+    est = {r.task: r.estimate for r in approx_distinct_urls_per_task(spark, sf001).collect()}
+    exact = {r.task: r.n for r in accepted_requests(spark, sf001).groupBy("task")
+             .agg(F.count_distinct("url_key").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for task, n in exact.items():
+        assert est[task] == n if n <= 10 else abs(est[task] - n) <= 0.1 * n
