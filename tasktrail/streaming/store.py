@@ -1,49 +1,86 @@
 """Versioned, bucketed tables that micro-batches update without overwriting readers.
 
-A table lives under ``root`` as ``v=<batch>/bucket=<b>/part-*.parquet``.
-Rows go to bucket ``pmod(xxhash64(key), buckets)``.  Batch ``n`` rewrites
-only the buckets it touches into the new folder ``v=n``; the current table
-is, per bucket, the newest complete version (one with a ``_SUCCESS`` marker)
-that touched it; each version lists the buckets it touched as empty
-``_touched-<b>`` marker files, so a touched bucket left with no rows reads as
-empty instead of falling back to an older version.
-A replayed batch overwrites its own ``v=n`` folder, which no reader uses
-until it is complete, so replays and restarts leave the table unchanged.
-Other buckets are never rewritten, so a batch costs the size of the buckets
-it changes, not the size of the table.
+Every write goes to a fresh *attempt* folder ``.../a=<attempt>``.  A replayed
+batch writes a new attempt beside the old one instead of deleting anything,
+and readers take the newest complete attempt of each batch, so replays and
+restarts leave results unchanged.
+
+A versioned table lives under ``root`` as
+``v=<batch>/a=<attempt>/bucket=<b>/part-*.parquet``.  Rows go to bucket
+``pmod(xxhash64(key), buckets)``.  Batch ``n`` rewrites only the buckets it
+touches and lists them as empty ``_touched-<b>`` markers; the attempt counts
+once its ``_COMMITTED`` marker exists, written after the rows and the
+markers, so readers see a batch whole or not at all.  The current table is,
+per bucket, the newest committed version that touched it, so a touched
+bucket left with no rows reads as empty instead of falling back to an older
+version.  Other buckets are never rewritten, so a batch costs the size of
+the buckets it changes, not the size of the table.
 """
 
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 64
+COMMITTED = "_COMMITTED"
 
-_VERSION = re.compile(r"/v=(\d+)/bucket=(\d+)$")
-_TOUCHED = re.compile(r"/v=(\d+)/_touched-(\d+)$")
+_COMMIT = re.compile(r"/v=(\d+)/a=([^/]+)/_COMMITTED$")
+_TOUCHED = re.compile(r"/v=(\d+)/a=([^/]+)/_touched-(\d+)$")
+_BATCH = re.compile(r"/batch=(\d+)/a=([^/]+)/_SUCCESS$")
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(pattern)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    statuses = fs.globStatus(path)
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[str]:
+    p, fs = _fs(spark, pattern)
+    statuses = fs.globStatus(p)
     return [s.getPath().toString() for s in statuses] if statuses else []
 
 
 def _touch(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
+    p, fs = _fs(spark, path)
+    fs.create(p, True).close()
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _fs(spark, path)
+    return fs.exists(p)
+
+
+def new_attempt(base: str) -> str:
+    """A fresh attempt folder under ``base``; later attempts sort after earlier ones."""
+    return f"{base.rstrip('/')}/a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_attempt(spark: SparkSession, base: str) -> str | None:
+    """The newest complete (``_SUCCESS``) attempt folder under ``base``, if any."""
+    done = [p[: -len("/_SUCCESS")] for p in _glob(spark, f"{base.rstrip('/')}/a=*/_SUCCESS")]
+    return max(done) if done else None
+
+
+def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
+    """Per batch ``N`` (< ``before``) under ``root/batch=N``, its newest complete attempt."""
+    newest: dict[int, str] = {}
+    for p in _glob(spark, f"{root.rstrip('/')}/batch=*/a=*/_SUCCESS"):
+        m = _BATCH.search(p)
+        if not m:
+            continue
+        n = int(m.group(1))
+        if before is not None and n >= before:
+            continue
+        folder = p[: -len("/_SUCCESS")]
+        if n not in newest or folder > newest[n]:
+            newest[n] = folder
+    return [newest[n] for n in sorted(newest)]
 
 
 def store_buckets(spark: SparkSession, root: str, wanted: int | None = None) -> int:
@@ -70,59 +107,66 @@ class VersionedTable:
     """A bucketed table whose buckets are replaced per batch version."""
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS, schema: str | None = None):
+                 buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = keys
         self.buckets = buckets
-        self.schema = schema
 
-    def _complete_versions(self) -> set[int]:
-        done = set()
-        for p in _glob(self.spark, f"{self.root}/v=*/_SUCCESS"):
-            m = re.search(r"/v=(\d+)/_SUCCESS$", p)
+    def _committed_versions(self) -> dict[int, str]:
+        """Version number -> its newest committed attempt folder."""
+        done: dict[int, str] = {}
+        for p in _glob(self.spark, f"{self.root}/v=*/a=*/{COMMITTED}"):
+            m = _COMMIT.search(p)
             if m:
-                done.add(int(m.group(1)))
+                v, folder = int(m.group(1)), p[: -len(COMMITTED) - 1]
+                if v not in done or folder > done[v]:
+                    done[v] = folder
         return done
 
     def bucket_paths(self, before: int | None = None) -> dict[int, str]:
-        """Folder of each non-empty bucket in its newest complete version that
+        """Folder of each non-empty bucket in the newest committed version that
         touched it (versions < ``before``)."""
-        done = self._complete_versions()
+        done = self._committed_versions()
         newest: dict[int, int] = {}
-        for p in _glob(self.spark, f"{self.root}/v=*/_touched-*"):
+        for p in _glob(self.spark, f"{self.root}/v=*/a=*/_touched-*"):
             m = _TOUCHED.search(p)
             if not m:
                 continue
-            v, b = int(m.group(1)), int(m.group(2))
-            if v not in done or (before is not None and v >= before):
+            v, b = int(m.group(1)), int(m.group(3))
+            if v not in done or not p.startswith(done[v] + "/"):
+                continue
+            if before is not None and v >= before:
                 continue
             newest[b] = max(v, newest.get(b, v))
-        folders = {}
-        for p in _glob(self.spark, f"{self.root}/v=*/bucket=*"):
-            m = _VERSION.search(p)
-            if m:
-                folders[(int(m.group(1)), int(m.group(2)))] = p
-        return {b: folders[(v, b)] for b, v in newest.items() if (v, b) in folders}
-
-    def read(self, before: int | None = None, only_buckets: DataFrame | None = None
-             ) -> DataFrame | None:
-        """The current table (versions before ``before``), with its ``bucket`` column."""
-        paths = self.bucket_paths(before)
+        present = set(_glob(self.spark, f"{self.root}/v=*/a=*/bucket=*"))
+        paths = {}
+        for b, v in newest.items():
+            folder = f"{done[v]}/bucket={b}"
+            if folder in present:
+                paths[b] = folder
+        return paths
+
+    def read_paths(self, paths: dict[int, str]) -> DataFrame | None:
+        """The rows of the given bucket folders, with their ``bucket`` column."""
         if not paths:
             return None
-        df = self.spark.read.option("basePath", self.root).parquet(*paths.values())
-        df = df.drop("v")
-        if only_buckets is not None:
-            df = df.join(only_buckets, "bucket", "left_semi")
-        return df
+        return (self.spark.read.option("basePath", self.root).parquet(*paths.values())
+                .drop("v", "a"))
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current table (versions before ``before``), with its ``bucket`` column."""
+        return self.read_paths(self.bucket_paths(before))
 
     def with_bucket(self, df: DataFrame) -> DataFrame:
         return df.withColumn("bucket", bucket_of(self.keys, self.buckets))
 
-    def write_version(self, df: DataFrame, version: int, touched) -> None:
-        """Write the rows of the ``touched`` buckets as version ``version``."""
-        (df.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-         .parquet(f"{self.root}/v={version}"))
+    def write_version(self, df: DataFrame, version: int, touched) -> str:
+        """Write the rows of the ``touched`` buckets as version ``version`` in a
+        new attempt folder, then its markers; returns the folder."""
+        folder = new_attempt(f"{self.root}/v={version}")
+        df.repartition("bucket").write.partitionBy("bucket").parquet(folder)
         for b in touched:
-            _touch(self.spark, f"{self.root}/v={version}/_touched-{b}")
+            _touch(self.spark, f"{folder}/_touched-{b}")
+        _touch(self.spark, f"{folder}/{COMMITTED}")
+        return folder
