@@ -79,3 +79,20 @@ def test_random_graphs_match_brute_force(spark):
     got = {(r.task, r.url_key): (r.url, r.depth_left, r.user, r.ord) for r in visited}
     fetched = {u for u in urls if u not in missing}
     assert got == brute_force({u: links[u] for u in urls}, fetched, seeds)
+
+
+def test_crawl_matches_brute_force_on_snapshots(spark, sf0001):
+    from tasktrail.plans.crawl import request_crawl, request_seeds
+    from tasktrail.plans.pages import link_graph_edges
+    links: dict[str, list[str]] = {}
+    for e in sorted(link_graph_edges(spark, sf0001).collect(), key=lambda e: (e.src_url, e.pos)):
+        links.setdefault(e.src_url, []).append(e.dst_url)
+    snaps = spark.read.parquet(f"{sf0001}/page_snapshots.parquet")
+    fetched = {r.url for r in P.latest_snapshots(snaps).filter("status = 'ok'").collect()}
+    for url in fetched:
+        links.setdefault(url, [])
+    seeds = [(r.task, r.url, r.depth, r.user, r.ord) for r in request_seeds(spark, sf0001).collect()]
+    expected = brute_force(links, fetched, seeds)
+    got = {(r.task, r.url_key): (r.url, r.depth_left, r.user, r.ord)
+           for r in request_crawl(spark, sf0001).visited.collect()}
+    assert got == expected
