@@ -1,6 +1,6 @@
 """Column expressions shared by the jobs; all run inside the JVM."""
 
-from tasktrail.functions.text import doc_tokens, first_word, tokens
+from tasktrail.functions.text import first_word, tokens
 from tasktrail.functions.urls import host_of, url_key
 from tasktrail.functions.json import (
     is_integer, is_object, is_string, json_array, json_integer, json_string,
@@ -8,7 +8,7 @@ from tasktrail.functions.json import (
 )
 
 __all__ = [
-    "doc_tokens", "first_word", "host_of", "is_integer", "is_object",
+    "first_word", "host_of", "is_integer", "is_object",
     "is_string", "json_array", "json_integer", "json_string",
     "json_string_list", "json_text", "tokens", "url_key",
 ]

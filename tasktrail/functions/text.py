@@ -17,11 +17,6 @@ def tokens(text: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def doc_tokens(text: Column) -> Column:
-    """Alias of :func:`tokens` for document content."""
-    return tokens(text)
-
-
 def first_word(query: Column) -> Column:
     """Text before the first space (the whole text if none, '' if it starts with one)."""
     return F.substring_index(query, " ", 1)
