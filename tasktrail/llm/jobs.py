@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasktrail.llm import bpe, near_duplicates, repeated_passages, token_files
+from tasktrail.llm import bpe, near_duplicates, quality, repeated_passages, secrets, token_files
 from tasktrail.session import new_run_dir
 
 
-def _tokenizer() -> str:
+def tokenizer_file() -> str:
     """The byte-level tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -27,8 +27,8 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, as checksums of both."""
-    encoded = bpe.encode_texts(_documents(spark, tables_dir).select("doc_id", "text"), _tokenizer())
-    decoded = bpe.decode_tokens(encoded.drop("text"), _tokenizer())
+    encoded = bpe.encode_texts(_documents(spark, tables_dir).select("doc_id", "text"), tokenizer_file())
+    decoded = bpe.decode_tokens(encoded.drop("text"), tokenizer_file())
     return decoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -42,6 +42,36 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files, then read back each one's place and checksum."""
     path = new_run_dir(spark, "token-files")
-    token_files.write_token_files(_documents(spark, tables_dir), path, _tokenizer(), end_id=2)
+    token_files.write_token_files(_documents(spark, tables_dir), path, tokenizer_file(), end_id=2)
     return (token_files.token_starts(spark, path).join(token_files.token_checksums(spark, path), "place")
             .select("doc_id", "start", "n_tokens", "ids_crc32"))
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
+    """Fit quality on the labelled documents, one in five of which no fit ever sees."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    labels = (spark.read.parquet(f"{tables_dir}/labels.parquet").where(fold != 0)
+              .select("doc_id", F.col("quality").alias("label"), (fold == 1).alias("calibrate")))
+    return quality.fit_quality(docs, labels, calibrate="calibrate")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's chance of being good; held_out marks those no label was learnt from."""
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    scored = quality.score_quality(docs, quality_model(spark, docs, tables_dir))
+    return scored.select("doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"),
+                         F.col("quality").alias("score"), (F.col("quality") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: counts by kind, all spans, and a checksum of the known shapes."""
+    found = secrets.find_secrets(_documents(spark, tables_dir).select("doc_id", "text"))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    count = lambda kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("bigint")
+    return found.select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(F.filter("secrets", lambda x: x["kind"] != "entropy")), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"))
