@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasktrail.llm import bpe, near_duplicates, quality, repeated_passages, secrets, token_files
+from tasktrail.llm import bpe, decontamination, near_duplicates, neighbours, quality, repeated_passages, secrets, token_files
 from tasktrail.session import new_run_dir
 
 
@@ -75,3 +75,16 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
         F.sha2(joined(F.filter("secrets", lambda x: x["kind"] != "entropy")), 256).alias("base_sha256"),
         joined(F.col("secrets")).alias("spans"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector, by cosine."""
+    rows = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return neighbours.nearest(rows, rows.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with a benchmark item whose passage it contains, or null."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    return decontamination.find_benchmark_passages(docs, benchmark).select("doc_id", "benchmark_item")
