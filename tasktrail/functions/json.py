@@ -14,9 +14,42 @@ from pyspark.sql import functions as F
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse(text: Column) -> Column:
-    """VARIANT of ``text``, null when it is not valid JSON (single quotes fail)."""
-    return F.try_parse_json(text)
+# Strict JSON without a limit on the length of strings.
+_STRICT = {"columnNameOfCorruptRecord": "_bad", "maxStringLen": str(2**31 - 1),
+           "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value; text after it breaks the list around it."""
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", _STRICT)
+    return F.coalesce(F.size(items) == 1, F.lit(False))
+
+
+def is_json(text: Column) -> Column:
+    """True when ``text`` is strict JSON: one value, nothing before or after it."""
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "v string, _bad string", _STRICT)
+    return held.isNotNull() & held["_bad"].isNull() & _only_value(text)
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """The struct of ``fields`` (DDL) of a strict JSON object; null for anything else.
+
+    Declare a field ``variant`` to test its JSON type, ``string`` to take text of any
+    length (a VARIANT ends at 16 MiB).  Of repeated keys the last counts.
+    """
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")),
+                       f"v struct<{fields}>, _bad string", _STRICT)
+    return F.when(held["_bad"].isNull() & held["v"].isNotNull() & _only_value(text), held["v"])
+
+
+def as_written(text: Column, name: str, value: Column) -> Column:
+    """``value``, or the number as ``text`` writes it when field ``name`` holds that number.
+
+    Parsing turns 1.50 into 1.5; the body still has the digits.
+    """
+    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
+    same = value.try_cast("double") == number.try_cast("double")
+    return F.when((F.length(value) < 400) & (number != "") & same, number).otherwise(value)
 
 
 def _type(v: Column) -> Column:
@@ -28,10 +61,6 @@ def field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "variant")
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(_type(v).startswith("OBJECT"), F.lit(False))
-
-
 def is_string(v: Column) -> Column:
     return F.coalesce(_type(v) == "STRING", F.lit(False))
 
@@ -40,10 +69,6 @@ def is_integer(v: Column) -> Column:
     return F.coalesce(_type(v).isin(*_INTEGER_TYPES), F.lit(False))
 
 
-def json_array(v: Column) -> Column:
-    return F.coalesce(_type(v).startswith("ARRAY"), F.lit(False))
-
-
 def json_string(v: Column, path: str = "$") -> Column:
     """The string at ``path`` when it is a JSON string, else null."""
     x = field(v, path)
@@ -56,14 +81,6 @@ def json_integer(v: Column, path: str = "$") -> Column:
     return F.when(is_integer(x), F.try_variant_get(x, "$", "bigint"))
 
 
-def json_text(v: Column, path: str = "$") -> Column:
-    """A string as-is, a number as its JSON text; null for JSON null or absence."""
-    x = field(v, path)
-    t = _type(x)
-    return (F.when(t == "STRING", F.try_variant_get(x, "$", "string"))
-            .when(t.isNotNull() & (t != "VOID"), F.try_variant_get(x, "$", "string")))
-
-
 def json_string_list(v: Column, path: str = "$") -> Column:
     """The list at ``path`` when it is a JSON list of strings (possibly empty)."""
     x = field(v, path)

@@ -10,7 +10,7 @@ same store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasktrail.functions import json as J
@@ -23,6 +23,14 @@ FILE_STORE_COLUMNS = ["task", "id", "file", "user", "content", "seq"]
 _ASCII_SPACE = r"[ \t\n\r\f\x0B]"
 
 
+def _once(value: Column) -> Column:
+    """``value``, computed once per row however many expressions read it.
+
+    Spark copies a projected expression into each of its uses, but not a generated one.
+    """
+    return F.explode(F.array(value))
+
+
 def decode_doc_events(raw: DataFrame) -> DataFrame:
     """Decode ``file_events(seq, arrived_at, body)``, one row per distinct ``seq``.
 
@@ -32,19 +40,19 @@ def decode_doc_events(raw: DataFrame) -> DataFrame:
     becomes its JSON number text.  Extra keys are ignored.
     """
     v = F.col("_v")
-    reason = (F.when(v.isNull(), F.lit("json"))
-              .when(~J.is_object(v), F.lit("not_object"))
-              .when(J.json_string(v, "$.filename").isNull(), F.lit("no_filename"))
-              .when(J.json_string(v, "$.task").isNull(), F.lit("no_task")))
+    reason = (F.when(v.isNull(), F.when(J.is_json(F.col("body")), F.lit("not_object")).otherwise(F.lit("json")))
+              .when(J.json_string(v["filename"]).isNull(), F.lit("no_filename"))
+              .when(J.json_string(v["task"]).isNull(), F.lit("no_task")))
     ok = F.col("reason").isNull()
     return (raw.select("seq", "arrived_at", "body").distinct()
-            .withColumn("_v", J.parse(F.col("body")))
+            .withColumn("_v", _once(J.parse_object(
+                F.col("body"), "filename variant, task variant, user string, content string")))
             .withColumn("reason", reason)
             .select("seq", "arrived_at", "body",
-                    F.when(ok, J.json_string(v, "$.filename")).alias("filename"),
-                    F.when(ok, J.json_string(v, "$.task")).alias("task"),
-                    F.when(ok, J.json_text(v, "$.user")).alias("user"),
-                    F.when(ok, J.json_text(v, "$.content")).alias("content"),
+                    F.when(ok, J.json_string(v["filename"])).alias("filename"),
+                    F.when(ok, J.json_string(v["task"])).alias("task"),
+                    F.when(ok, v["user"]).alias("user"),
+                    F.when(ok, J.as_written(F.col("body"), "content", v["content"])).alias("content"),
                     "reason"))
 
 
@@ -91,16 +99,17 @@ def union_documents(pages: DataFrame, files: DataFrame) -> DataFrame:
 def decode_uploads(raw: DataFrame) -> DataFrame:
     """Decode ``upload_bodies``; reasons ``json``, ``no_userid``, ``no_filename``."""
     v = F.col("_v")
-    reason = (F.when(v.isNull() | ~J.is_object(v), F.lit("json"))
-              .when(J.json_string(v, "$.userid").isNull(), F.lit("no_userid"))
-              .when(J.json_string(v, "$.filename").isNull(), F.lit("no_filename")))
+    reason = (F.when(v.isNull(), F.lit("json"))
+              .when(J.json_string(v["userid"]).isNull(), F.lit("no_userid"))
+              .when(J.json_string(v["filename"]).isNull(), F.lit("no_filename")))
     ok = F.col("reason").isNull()
-    return (raw.withColumn("_v", J.parse(F.col("body")))
+    return (raw.withColumn("_v", _once(J.parse_object(
+                F.col("body"), "userid variant, filename variant, payload string")))
             .withColumn("reason", reason)
             .select("upload_id", "received_at", "body",
-                    F.when(ok, J.json_string(v, "$.userid")).alias("userid"),
-                    F.when(ok, J.json_string(v, "$.filename")).alias("filename"),
-                    F.when(ok, J.json_text(v, "$.payload")).alias("payload"),
+                    F.when(ok, J.json_string(v["userid"])).alias("userid"),
+                    F.when(ok, J.json_string(v["filename"])).alias("filename"),
+                    F.when(ok, J.as_written(F.col("body"), "payload", v["payload"])).alias("payload"),
                     "reason"))
 
 

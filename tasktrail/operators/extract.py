@@ -208,20 +208,19 @@ def block_features(nodes: DataFrame) -> DataFrame:
 
 
 def _block_features(nodes: DataFrame) -> DataFrame:
-
-    anchors = (nodes.filter((F.col("tag") == "a") & F.col("alive")).groupBy("page_key")
-               .agg(F.collect_set("node_id").alias("_anchors")))
-    n = nodes.join(anchors, "page_key", "left")
     live_text = F.col("alive") & (F.col("tag") == TEXT)
     tl = F.when(live_text, F.col("tl")).otherwise(0)
-    in_a = F.coalesce(F.arrays_overlap("ancestors", "_anchors"), F.lit(False))
+    anchors = (nodes.filter((F.col("tag") == "a") & F.col("alive")).groupBy("page_key")
+               .agg(F.collect_set("node_id").alias("_anchors")))
+    n = nodes.join(anchors, "page_key", "left").withColumn(
+        "in_a", F.coalesce(F.arrays_overlap("ancestors", "_anchors"), F.lit(False)))
 
     def count(cond: Column) -> Column:
         return F.when(F.col("alive") & cond, 1).otherwise(0)
 
     sums = subtree_sums(n, {
         "text_len": tl,
-        "link_len": F.when(in_a, tl).otherwise(0),
+        "link_len": F.when(F.col("in_a"), tl).otherwise(0),
         "commas": F.when(live_text, F.col("tc")).otherwise(0),
         "n_img": count(F.col("tag") == "img"),
         "n_li": count(F.col("tag") == "li"),
@@ -231,9 +230,10 @@ def _block_features(nodes: DataFrame) -> DataFrame:
                          & ~F.coalesce(F.col("src"), F.lit("")).rlike(_rx(VIDEO))),
     })
     text_len = F.col("text_len").cast("long")
-    link_len = F.col("link_len").cast("long")
-    return (nodes.filter(F.col("alive") & _is_element(F.col("tag")))
-            .select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src")
+    # Links count for themselves and what encloses them, not for the elements they hold.
+    link_len = F.when(F.col("in_a") & (F.col("tag") != "a"), 0).otherwise(F.col("link_len")).cast("long")
+    return (n.filter(F.col("alive") & _is_element(F.col("tag")))
+            .select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src", "in_a")
             .join(sums, ["page_key", "node_id"])
             .select("page_key", "node_id", "parent_id", "tag",
                     text_len.alias("text_len"), link_len.alias("link_len"),
@@ -255,7 +255,7 @@ def paragraph_points(nodes: DataFrame, texts: DataFrame | None = None) -> DataFr
     and half, rounded down, to the grandparent (level 1)."""
     paras = nodes.filter((F.col("tag") == "p") & F.col("alive")).select(
         "page_key", "node_id", "parent_id",
-        F.element_at("ancestors", -2).alias("grand_id"))
+        F.try_element_at("ancestors", F.lit(-2)).alias("grand_id"))
     text = texts if texts is not None else element_text(nodes, paras)
     scored = (paras.join(text, ["page_key", "node_id"])
               .filter(F.length("text") >= MIN_PARAGRAPH)
@@ -361,7 +361,7 @@ def clean_article(article: DataFrame) -> DataFrame:
              .filter((F.col("tag").isin("form", "h1"))
                      | ((F.col("tag") == "h2") & (F.col("n_h2") == 1))
                      | (F.col("tag").isin("object", "iframe") & ~video)
-                     | (F.col("tag").isin("h1", "h2")
+                     | (F.col("tag").isin("h1", "h2", "h3", "h4", "h5", "h6")
                         & ((F.col("weight") < 0) | (F.col("density") > 0.33))))
              .select("page_key", F.col("node_id").alias("root")))
     return _mark_dead(article, first)

@@ -47,7 +47,9 @@ NODE_SCHEMA = T.StructType([
 ])
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_SKIPPED = frozenset(("script", "style", "noscript", "template"))
+_SKIPPED = frozenset(("script", "style"))
+# Tags that may stand before the body.
+_HEAD = frozenset("html head title meta link base script style noscript template frameset".split())
 # Start tags that close an open paragraph.
 _CLOSES_P = frozenset((
     "address article aside blockquote center details dialog dir div dl fieldset "
@@ -86,6 +88,7 @@ class _Flattener(HTMLParser):
         self.tags: list[str] = []
         self.skip: str | None = None
         self.pending_space = False
+        self.has_body = False
         self._emit("#document", None, None, None, None, None, container=True)
 
     def _emit(self, tag, cls, eid, href, src, text, container=False):
@@ -119,9 +122,26 @@ class _Flattener(HTMLParser):
                 return -1
         return -1
 
+    def _open_body(self):
+        """Start the body that the markup leaves out, outside any open head."""
+        if self.has_body:
+            return
+        self.has_body = True
+        for i in range(1, len(self.tags)):
+            if self.tags[i] != "html":
+                self._pop_to(i)
+                break
+        self._emit("body", None, None, None, None, None, container=True)
+
     def handle_starttag(self, tag, attrs):
         if self.skip:
             return
+        if tag == "body":
+            if self.has_body:
+                return
+            self.has_body = True
+        elif tag not in _HEAD:
+            self._open_body()
         if tag in _SKIPPED:
             self.skip = tag
             return
@@ -172,13 +192,19 @@ class _Flattener(HTMLParser):
     def handle_data(self, data):
         if self.skip or not data:
             return
+        if data.strip() and "title" not in self.tags:
+            self._open_body()
         self._emit("#text", None, None, None, None, data)
 
-    def finish(self) -> list[list]:
+    def parse_marked_section(self, i, report=1):
+        """An unknown ``<![keyword`` is a comment, not an error."""
         try:
-            self.close()
-        except Exception:
-            pass
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            return self.parse_bogus_comment(i)
+
+    def finish(self) -> list[list]:
+        self.close()
         self._pop_to(0)
         return self.rows
 
@@ -187,10 +213,7 @@ def flatten_html(page_key: int, base_url: str | None, html: str | None) -> list[
     """Node rows of one page (see the module docstring)."""
     p = _Flattener(page_key, base_url)
     if html:
-        try:
-            p.feed(html)
-        except Exception:
-            pass
+        p.feed(html)
     return p.finish()
 
 

@@ -119,7 +119,7 @@ def expire_visited(visited: DataFrame, now: Column, ttl_seconds: int,
     return visited.filter(F.col(time_col) > cutoff)
 
 
-def recrawl_admissions(requests: DataFrame, ttl_seconds: int, max_rounds: int = 10_000,
+def recrawl_admissions(requests: DataFrame, ttl_seconds: int,
                        checkpoint=None, prior: DataFrame | None = None) -> DataFrame:
     """Admit a request per ``(task, url_key)`` again once the last admission is
     at least ``ttl`` old; rows are taken in ``(arrived_at, seq)`` order.
@@ -146,7 +146,7 @@ def recrawl_admissions(requests: DataFrame, ttl_seconds: int, max_rounds: int =
                              | (F.col("arrived_at") >= F.col("last_at") + ttl))
                      .drop("last_at"))
     admitted_parts = []
-    for _ in range(max_rounds):
+    while True:
         frontier = (remaining.groupBy("task", "url_key")
                     .agg(F.min(order).alias("a"))
                     .select("task", "url_key", F.col("a.arrived_at").alias("last_at"),

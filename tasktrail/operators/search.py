@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasktrail.functions.text import first_word, tokens
+from tasktrail.operators import index as I
 
 DEFAULT_K = 10
 
@@ -65,6 +66,18 @@ def query_tokens(queries: DataFrame, text_col: str) -> DataFrame:
         "qtok", F.array_sort(F.array_distinct(tokens(F.col(text_col)))))
 
 
+def asked_postings(queries: DataFrame, text_col: str, postings: DataFrame,
+                   docs: DataFrame) -> DataFrame:
+    """Weighted postings of the terms that ``queries`` ask for, and of no others.
+
+    Postings are filtered by term before statistics are computed, so a few searches
+    never weigh the whole index.  A term keeps all its postings, hence its exact weight.
+    """
+    terms = queries.select(F.explode(tokens(F.col(text_col))).alias("term")).distinct()
+    asked = postings.join(terms, "term", "left_semi")
+    return I.weighted_postings(asked, I.term_statistics(asked, docs))
+
+
 def _distinct_queries(queries: DataFrame) -> DataFrame:
     return (queries.select("task", "qtok").filter(F.size("qtok") > 0).distinct())
 

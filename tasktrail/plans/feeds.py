@@ -46,7 +46,7 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     uploads = D.decode_uploads(read_table(spark, tables_dir, "upload_bodies"))
     responses = read_table(spark, tables_dir, "activity_responses")
     bad_responses = responses.withColumn(
-        "reason", F.when(~A.is_activity_body(F.try_parse_json(F.col("body"))), F.lit("json")))
+        "reason", F.when(A.activity_items(F.col("body")).isNull(), F.lit("json")))
     return (FD.quarantine("url_requests", urls, "seq", F.col("line"))
             .unionByName(FD.quarantine("file_events",
                                        docs.select("seq", "reason", "body").unionByName(empty_ids),

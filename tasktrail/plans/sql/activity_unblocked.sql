@@ -2,5 +2,5 @@
 SELECT * FROM ({{activity_events}})
 WHERE web_url IS NOT NULL
   AND NOT (contains(web_url, 'localhost') OR contains(web_url, 'moodle') OR contains(web_url, 'groups.google')
-           OR contains(web_url, '//newtab') OR contains(web_url, 'wolfware.ncsu') OR contains(web_url, 'shib.ncsu')
+           OR contains(web_url, '//newtab')
            OR contains(web_url, 'chrome-extension') OR contains(web_url, 'piazza') OR contains(web_url, 'file//'))

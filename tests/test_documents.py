@@ -74,3 +74,16 @@ def test_upload_archive(spark):
     assert [r.reason for r in ups.orderBy("upload_id").collect()] == [None, None, "no_userid", "json"]
     arch = D.archive_uploads(None, ups).collect()
     assert [(r.name, r.payload, r.upload_id) for r in arch] == [("u_../a.txt", "two", 1)]
+
+
+def test_bodies_of_any_length_and_strict_json(spark):
+    long = json.dumps({"filename": "big.txt", "task": "t", "content": "x" * (20 << 20)})
+    bodies = [long, '{"filename":"a","task":"t"} and more', '{"filename":"a","task":"t","task":"u"}',
+              '{"filename":"a","task":"t","content":1.50}', '{"filename":"a","task":"t","content": 1e5}',
+              '{"filename":"a","task":"t"},{"b":1}', "null", '"text"', "", '{"filename":"a","task":"t","content":"1.50"}']
+    rows = {r.seq: r for r in D.decode_doc_events(_events(spark, bodies)).withColumn(
+        "size", F.length("content")).drop("body").collect()}
+    assert rows[1].reason is None and rows[1].size == 20 << 20
+    assert [rows[i].reason for i in (2, 6, 7, 8, 9)] == ["json", "json", "not_object", "not_object", "json"]
+    assert rows[3].reason is None and rows[3].task == "u"
+    assert [rows[i].content for i in (4, 5, 10)] == ["1.50", "1e5", "1.50"]

@@ -57,3 +57,33 @@ def test_flattener_repairs_markup():
     assert tags.count("p") == 2 and tags.count("li") == 2 and "script" not in tags
     lis = [r for r in rows if r[4] == "li"]
     assert lis[0][2] == lis[1][2]
+
+
+def _features(spark, html):
+    nodes = X.reliable_checkpoint(X.with_alive(H.page_nodes(spark.createDataFrame(
+        [(1, "http://x.example/", html)], "snapshot_id bigint, url string, html string"))))
+    return nodes, {(r.tag, r.node_id): r for r in X.block_features(nodes).collect()}
+
+
+def test_markup_without_html_and_body_tags(spark):
+    out = X.extract_content(H.page_nodes(spark.createDataFrame(
+        [(1, None, "<title>TTL</title>tiny"), (2, None, "<p>" + "A paragraph, long enough to count. " * 3 + "</p>")],
+        "snapshot_id bigint, url string, html string"))).collect()
+    content = {r.page_key: r.content.strip() for r in out}
+    assert content[1] == "tiny"
+    assert content[2].startswith("A paragraph")
+
+
+def test_link_density_counts_links_at_or_below_an_element(spark):
+    _, rows = _features(spark, "<body><a href='/a'><div><p>linked text</p></div></a><p>plain</p></body>")
+    density = {tag: r.density for (tag, _), r in sorted(rows.items(), key=lambda x: -x[0][1])}
+    assert density["div"] == 0 and density["a"] == 1
+    assert 0 < density["body"] < 1
+
+
+def test_anchors_in_noscript_and_headings_full_of_links(spark):
+    nodes, _ = _features(spark, "<body><noscript><a href='/n'>n</a></noscript><h4><a href='/h'>all link</a></h4>"
+                                "<form>gone</form><p>text</p></body>")
+    assert {r.href for r in nodes.filter("tag = 'a'").collect()} == {"http://x.example/n", "http://x.example/h"}
+    left = {r.tag for r in X.reliable_checkpoint(X.clean_article(nodes)).filter("alive").collect()}
+    assert not left & {"h4", "form"}
