@@ -36,10 +36,9 @@ MAYBE = "and|article|body|column|main"
 POSITIVE = "article|body|content|entry|hentry|page|pagination|post|text"
 NEGATIVE = ("combx|comment|contact|foot|footer|footnote|link|media|meta|promo|related|"
             "scroll|shoutbox|sponsor|tags|widget")
-# A div holding one of these tags (by name prefix) is not turned into a paragraph.
-DIV_TO_P = "<(a|blockquote|dl|div|img|ol|p|pre|table|ul)"
 VIDEO = r"http:\/\/(www\.)?(youtube|vimeo)\.com"
 
+# A div holding one of these tags (by name prefix) is not turned into a paragraph.
 _BLOCK_TAG = "^(a|blockquote|dl|div|img|ol|p|pre|table|ul)"
 _WS = r"(?U)\s+"
 _EDGE_WS = r"^(?U)\s+|(?U)\s+$"
@@ -144,7 +143,7 @@ def prune_boilerplate(nodes: DataFrame, keep_unlikely: bool = False,
     An element is unlikely when its class and id match UNLIKELY and (by
     default, as the service does) also MAYBE; ``negate_maybe=True`` applies
     the intended "and not MAYBE" test.  ``body`` is never removed.  A ``div``
-    whose original content holds no element named by DIV_TO_P becomes ``p``.
+    whose original content holds no element named by _BLOCK_TAG becomes ``p``.
     """
     nodes = with_alive(nodes)
     blocks = subtree_sums(nodes, {"_blocks": F.when(
@@ -195,9 +194,15 @@ def comma_pieces(text: Column) -> Column:
     return F.when(text.rlike("^,+$"), F.lit(0)).otherwise(F.size(F.split(trimmed, ",", -1)))
 
 
+def _names_video() -> Column:
+    """True for nodes whose address, link or text names a page of a video site."""
+    return F.concat_ws(" ", "src", "href", "text").rlike(_rx(VIDEO))
+
+
 def block_features(nodes: DataFrame) -> DataFrame:
     """Per live element: ``text_len``, ``link_len``, ``density``, ``pieces``,
-    ``weight`` and descendant counts of ``img, li, p, input, embed``.
+    ``weight``, descendant counts of ``img, li, p, input, embed`` and of all media
+    (``img, embed, object``), and how often it or its content names a video page.
 
     Lengths add up per text node with white space collapsed, so a subtree's
     length is a sum, not a concatenation; pieces count its commas.  All of
@@ -226,21 +231,23 @@ def _block_features(nodes: DataFrame) -> DataFrame:
         "n_li": count(F.col("tag") == "li"),
         "n_p": count(F.col("tag") == "p"),
         "n_input": count(F.col("tag") == "input"),
-        "n_embed": count((F.col("tag") == "embed")
-                         & ~F.coalesce(F.col("src"), F.lit("")).rlike(_rx(VIDEO))),
+        "n_embed": count((F.col("tag") == "embed") & ~_names_video()),
+        "n_media": count(F.col("tag").isin("img", "embed", "object")),
+        "n_video": count(_names_video()),
     })
     text_len = F.col("text_len").cast("long")
     # Links count for themselves and what encloses them, not for the elements they hold.
     link_len = F.when(F.col("in_a") & (F.col("tag") != "a"), 0).otherwise(F.col("link_len")).cast("long")
     return (n.filter(F.col("alive") & _is_element(F.col("tag")))
-            .select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src", "in_a")
+            .select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src", "href", "text", "in_a")
             .join(sums, ["page_key", "node_id"])
             .select("page_key", "node_id", "parent_id", "tag",
                     text_len.alias("text_len"), link_len.alias("link_len"),
                     F.coalesce(F.try_divide(link_len, text_len), F.lit(0.0)).alias("density"),
                     (F.col("commas") + 1).alias("pieces"),
                     class_weight(F.col("cls"), F.col("eid")).alias("weight"),
-                    "n_img", "n_li", "n_p", "n_input", "n_embed", "src"))
+                    "n_img", "n_li", "n_p", "n_input", "n_embed", "n_media",
+                    (F.col("n_video") + F.when(_names_video(), 1).otherwise(0)).alias("n_video"), "src"))
 
 
 def paragraph_texts(nodes: DataFrame) -> DataFrame:
@@ -351,24 +358,25 @@ def article_nodes(nodes: DataFrame, selected: DataFrame) -> DataFrame:
 
 
 def clean_article(article: DataFrame) -> DataFrame:
-    """Remove forms, objects, ``h1``, a lone ``h2``, iframes (video embeds stay)
-    and headings with negative weight or link density above 0.33."""
-    feats = block_features(article)
-    h2 = (article.filter((F.col("tag") == "h2") & F.col("alive")).groupBy("page_key")
-          .agg(F.count(F.lit(1)).alias("n_h2")))
-    video = F.coalesce(F.col("src"), F.lit("")).rlike(_rx(VIDEO))
-    first = (feats.join(h2, "page_key", "left")
-             .filter((F.col("tag").isin("form", "h1"))
-                     | ((F.col("tag") == "h2") & (F.col("n_h2") == 1))
-                     | (F.col("tag").isin("object", "iframe") & ~video)
-                     | (F.col("tag").isin("h1", "h2", "h3", "h4", "h5", "h6")
-                        & ((F.col("weight") < 0) | (F.col("density") > 0.33))))
-             .select("page_key", F.col("node_id").alias("root")))
-    return _mark_dead(article, first)
-
+    """Remove forms, objects, ``h1``, a lone ``h2``, iframes (those of videos stay)
+    and headings with negative weight or link density above 0.33.
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
+    An ``h2`` is lone when it is the only one outside what the first three remove.
+    """
+    feats = block_features(article)
+    first = feats.filter(F.col("tag").isin("form", "h1")
+                         | ((F.col("tag") == "object") & (F.col("n_video") == 0)))
+    gone = first.groupBy("page_key").agg(F.collect_set("node_id").alias("_gone"))
+    h2 = (article.filter((F.col("tag") == "h2") & F.col("alive")).join(gone, "page_key", "left")
+          .filter(~F.coalesce(F.arrays_overlap("ancestors", "_gone"), F.lit(False)))
+          .groupBy("page_key").agg(F.count(F.lit(1)).alias("n_h2")))
+    then = (feats.join(h2, "page_key", "left")
+            .filter(((F.col("tag") == "h2") & (F.col("n_h2") == 1))
+                    | ((F.col("tag") == "iframe") & (F.col("n_video") == 0))
+                    | (F.col("tag").isin("h2", "h3", "h4", "h5", "h6")
+                       & ((F.col("weight") < 0) | (F.col("density") > 0.33)))))
+    return _mark_dead(article, first.unionByName(then, allowMissingColumns=True)
+                      .select("page_key", F.col("node_id").alias("root")))
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -379,7 +387,7 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def drop_junk_blocks(article: DataFrame, body_roots: DataFrame | None = None,
-                     materialize=_identity) -> DataFrame:
+                     materialize=reliable_checkpoint) -> DataFrame:
     """Three rounds - ``table``, ``ul``, ``div`` - removing thin or link-heavy
     blocks, counts recomputed between rounds; then empty paragraphs go.
 
@@ -411,7 +419,7 @@ def drop_junk_blocks(article: DataFrame, body_roots: DataFrame | None = None,
         current = materialize(_mark_dead(current, roots))
     feats = block_features(current)
     empty_p = (feats.filter((F.col("tag") == "p") & (F.col("text_len") == 0)
-                            & (F.col("n_img") == 0) & (F.col("n_embed") == 0))
+                            & (F.col("n_media") == 0))
                .select("page_key", F.col("node_id").alias("root")))
     return _mark_dead(current, empty_p)
 

@@ -165,7 +165,9 @@ class _Flattener(HTMLParser):
                 href = urljoin(self.base, href)
             except ValueError:
                 pass
-        self._emit(tag, a.get("class"), a.get("id"), href, a.get("src"), None,
+        # Embedded objects name their content in other attributes.
+        src = a.get("src") or a.get({"object": "data", "param": "value"}.get(tag, "src"))
+        self._emit(tag, a.get("class"), a.get("id"), href, src, None,
                    container=tag not in _VOID)
 
     def handle_startendtag(self, tag, attrs):

@@ -16,18 +16,20 @@ from tasktrail.functions.text import tokens
 POSTING_COLUMNS = ["term", "task", "id", "tf", "dl"]
 
 
-def build_postings(docs: DataFrame) -> DataFrame:
+def build_postings(docs: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Tokenize ``content`` and count each term per ``(task, id)``.
 
+    ``also`` names further columns of the document to carry along.
+
     When ``docs`` is already hash-partitioned by ``(task, id)`` - as the
     store is after an upsert - the count needs no further shuffle.
     """
-    toks = docs.select("task", "id", tokens(F.col("content")).alias("_t"))
-    exploded = toks.select("task", "id", F.size("_t").cast("bigint").alias("dl"),
+    toks = docs.select("task", "id", *also, tokens(F.col("content")).alias("_t"))
+    exploded = toks.select("task", "id", *also, F.size("_t").cast("bigint").alias("dl"),
                            F.explode("_t").alias("term"))
-    return (exploded.groupBy("task", "id", "dl", "term")
+    return (exploded.groupBy("task", "id", *also, "dl", "term")
             .agg(F.count(F.lit(1)).alias("tf"))
-            .select(*POSTING_COLUMNS))
+            .select(*POSTING_COLUMNS, *also))
 
 
 def idf(n_docs: Column, df: Column) -> Column:

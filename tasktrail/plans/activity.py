@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tasktrail.operators import activity as A
 from tasktrail.operators import requests as R
+from tasktrail.session import new_run_dir
 from tasktrail.sources.tables import read_table
 
 # February 2026 (UTC) in epoch milliseconds: the window of the range job.
@@ -82,9 +83,19 @@ def submission_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_lines_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Submitted requests serialized to lines that decode back to the same fields."""
+    """Submitted requests published as lines that decode back to the same fields.
+
+    Lines land in a folder that the crawl can stream from (``seq, arrived_at, line``); rows
+    that would not decode back are kept beside it with a reason.
+    """
+    folder = new_run_dir(spark, "request-lines")
     reqs = submissions(spark, tables_dir).filter(F.col("reason").isNull()).drop("reason")
-    return R.lines_out(reqs).filter(F.col("reason").isNull()).select("sub_id", "line")
+    lines = R.lines_out(reqs)
+    (lines.filter(F.col("reason").isNull())
+     .select(F.col("sub_id").alias("seq"), F.col("received_at").alias("arrived_at"), "line")
+     .write.parquet(f"{folder}/lines"))
+    (lines.filter(F.col("reason").isNotNull()).drop("line").write.parquet(f"{folder}/refused"))
+    return spark.read.parquet(f"{folder}/lines").select(F.col("seq").alias("sub_id"), "line")
 
 
 def request_union(spark: SparkSession, tables_dir: str) -> DataFrame:

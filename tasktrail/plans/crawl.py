@@ -66,6 +66,12 @@ def crawl_visited(spark: SparkSession, tables_dir: str) -> DataFrame:
         "task", "url_key", "depth_left", F.col("ord").alias("seq"), "status")
 
 
+def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What to crawl next: per task, the linked pages that the depth limit left out."""
+    run = request_crawl(spark, tables_dir)
+    return C.frontier(run.visited, run.links, run.fetch)
+
+
 def crawl_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Crawled pairs counted by the depth they had left when admitted."""
     return (crawl_snapshot(spark, tables_dir).groupBy("depth_left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tasktrail.operators import html_nodes as H
 from tasktrail.operators import pages as P
+from tasktrail.operators.page_rank import page_rank as rank_pages
 from tasktrail.plans.requests import accepted_requests
 from tasktrail.sources.tables import read_table
 
@@ -43,6 +44,15 @@ def dangling_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.dangling_by_host(link_graph_edges(spark, tables_dir))
 
 
+def page_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every fetched page's weight in the link graph, with its distinct links in and out."""
+    pages = P.fetched_pages(snapshots(spark, tables_dir))
+    edges = (P.link_graph(pages, P.page_links(H.page_nodes(pages)))
+             .filter(F.col("dst_fetched") & (F.col("src_url") != F.col("dst_key")))
+             .select(F.col("src_url").alias("src"), F.col("dst_key").alias("dst")).distinct())
+    return rank_pages(pages.select("url"), edges)
+
+
 def page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The title element's text of every snapshot fetched with status 200."""
     ok = P.ok_snapshots(snapshots(spark, tables_dir))

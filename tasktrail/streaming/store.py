@@ -1,20 +1,11 @@
-"""Versioned, bucketed tables that micro-batches update without overwriting readers.
-
-Every write goes to a fresh *attempt* folder ``.../a=<attempt>``.  A replayed
-batch writes a new attempt beside the old one instead of deleting anything,
-and readers take the newest complete attempt of each batch, so replays and
-restarts leave results unchanged.
-
-A versioned table lives under ``root`` as
-``v=<batch>/a=<attempt>/bucket=<b>/part-*.parquet``.  Rows go to bucket
-``pmod(xxhash64(key), buckets)``.  Batch ``n`` rewrites only the buckets it
-touches and lists them as empty ``_touched-<b>`` markers; the attempt counts
-once its ``_COMMITTED`` marker exists, written after the rows and the
-markers, so readers see a batch whole or not at all.  The current table is,
-per bucket, the newest committed version that touched it, so a touched
-bucket left with no rows reads as empty instead of falling back to an older
-version.  Other buckets are never rewritten, so a batch costs the size of
-the buckets it changes, not the size of the table.
+"""Tables that micro-batches append to: plain Parquet, safe to replay.
+
+Batch ``n`` writes its rows to ``<table>/batch=<n>/a=<attempt>``.  A replayed batch writes a
+new attempt beside the old one instead of deleting anything, and readers take the newest
+complete attempt of each batch, so replays and restarts leave results unchanged.
+
+A batch costs what it adds, never what is stored.  To keep reads short, every so many batches
+`merge_batches` writes what earlier ones still contribute as one attempt that stands for all.
 """
 
 from __future__ import annotations
@@ -22,15 +13,13 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
-COMMITTED = "_COMMITTED"
-
-_COMMIT = re.compile(r"/v=(\d+)/a=([^/]+)/_COMMITTED$")
-_TOUCHED = re.compile(r"/v=(\d+)/a=([^/]+)/_touched-(\d+)$")
+MERGE_AFTER = 16
+_MERGED = "merged-"
 _BATCH = re.compile(r"/batch=(\d+)/a=([^/]+)/_SUCCESS$")
 
 
@@ -46,19 +35,9 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return [s.getPath().toString() for s in statuses] if statuses else []
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    p, fs = _fs(spark, path)
-    fs.create(p, True).close()
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return fs.exists(p)
-
-
-def new_attempt(base: str) -> str:
+def new_attempt(base: str, prefix: str = "") -> str:
     """A fresh attempt folder under ``base``; later attempts sort after earlier ones."""
-    return f"{base.rstrip('/')}/a={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{base.rstrip('/')}/a={prefix}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def latest_attempt(spark: SparkSession, base: str) -> str | None:
@@ -68,7 +47,10 @@ def latest_attempt(spark: SparkSession, base: str) -> str | None:
 
 
 def committed_batches(spark: SparkSession, root: str, before: int | None = None) -> list[str]:
-    """Per batch ``N`` (< ``before``) under ``root/batch=N``, its newest complete attempt."""
+    """Per batch ``N`` (< ``before``) under ``root/batch=N``, its newest complete attempt.
+
+    Batches up to a merged one are left out: it stands for them.
+    """
     newest: dict[int, str] = {}
     for p in _glob(spark, f"{root.rstrip('/')}/batch=*/a=*/_SUCCESS"):
         m = _BATCH.search(p)
@@ -78,95 +60,34 @@ def committed_batches(spark: SparkSession, root: str, before: int | None = None)
         if before is not None and n >= before:
             continue
         folder = p[: -len("/_SUCCESS")]
+        # A merged attempt sorts after the plain ones of its batch.
         if n not in newest or folder > newest[n]:
             newest[n] = folder
-    return [newest[n] for n in sorted(newest)]
+    merged = max((n for n, p in newest.items() if f"/a={_MERGED}" in p), default=0)
+    return [newest[n] for n in sorted(newest) if n >= merged]
+
 
+def read_batches(spark: SparkSession, root: str, schema: str,
+                 before: int | None = None) -> DataFrame:
+    """The rows that every batch (< ``before``) under ``root`` committed."""
+    paths = committed_batches(spark, root, before)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", root).parquet(*paths)
+            .drop("batch", "a"))
 
-def store_buckets(spark: SparkSession, root: str, wanted: int | None = None) -> int:
-    """The bucket count of the table set under ``root``, fixed at creation.
 
-    A new store takes ``wanted`` or ``spark.sql.shuffle.partitions`` (the
-    parallelism the session is sized for) and records it as an empty
-    ``_buckets-<n>`` marker; later runs read the marker, so the layout never
-    changes under existing data.
+def merge_batches(spark: SparkSession, root: str, schema: str, before: int,
+                  combine: Callable[[DataFrame], DataFrame], partition_by: tuple[str, ...] = (),
+                  after: int = MERGE_AFTER) -> None:
+    """Once ``after`` batches (< ``before``) lie apart, write ``combine`` of their rows as one.
+
+    Call it from batch ``before``: the ones before it are committed and never replayed.
     """
-    found = _glob(spark, f"{root}/_buckets-*")
-    if found:
-        return int(found[0].rsplit("-", 1)[1])
-    n = wanted or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _touch(spark, f"{root}/_buckets-{n}")
-    return n
+    if len(committed_batches(spark, root, before)) >= after:
+        (combine(read_batches(spark, root, schema, before)).write.partitionBy(*partition_by)
+         .parquet(new_attempt(f"{root}/batch={before - 1}", _MERGED)))
 
 
 def bucket_of(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-class VersionedTable:
-    """A bucketed table whose buckets are replaced per batch version."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: list[str],
-                 buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.buckets = buckets
-
-    def _committed_versions(self) -> dict[int, str]:
-        """Version number -> its newest committed attempt folder."""
-        done: dict[int, str] = {}
-        for p in _glob(self.spark, f"{self.root}/v=*/a=*/{COMMITTED}"):
-            m = _COMMIT.search(p)
-            if m:
-                v, folder = int(m.group(1)), p[: -len(COMMITTED) - 1]
-                if v not in done or folder > done[v]:
-                    done[v] = folder
-        return done
-
-    def bucket_paths(self, before: int | None = None) -> dict[int, str]:
-        """Folder of each non-empty bucket in the newest committed version that
-        touched it (versions < ``before``)."""
-        done = self._committed_versions()
-        newest: dict[int, int] = {}
-        for p in _glob(self.spark, f"{self.root}/v=*/a=*/_touched-*"):
-            m = _TOUCHED.search(p)
-            if not m:
-                continue
-            v, b = int(m.group(1)), int(m.group(3))
-            if v not in done or not p.startswith(done[v] + "/"):
-                continue
-            if before is not None and v >= before:
-                continue
-            newest[b] = max(v, newest.get(b, v))
-        present = set(_glob(self.spark, f"{self.root}/v=*/a=*/bucket=*"))
-        paths = {}
-        for b, v in newest.items():
-            folder = f"{done[v]}/bucket={b}"
-            if folder in present:
-                paths[b] = folder
-        return paths
-
-    def read_paths(self, paths: dict[int, str]) -> DataFrame | None:
-        """The rows of the given bucket folders, with their ``bucket`` column."""
-        if not paths:
-            return None
-        return (self.spark.read.option("basePath", self.root).parquet(*paths.values())
-                .drop("v", "a"))
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The current table (versions before ``before``), with its ``bucket`` column."""
-        return self.read_paths(self.bucket_paths(before))
-
-    def with_bucket(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("bucket", bucket_of(self.keys, self.buckets))
-
-    def write_version(self, df: DataFrame, version: int, touched) -> str:
-        """Write the rows of the ``touched`` buckets as version ``version`` in a
-        new attempt folder, then its markers; returns the folder."""
-        folder = new_attempt(f"{self.root}/v={version}")
-        df.repartition("bucket").write.partitionBy("bucket").parquet(folder)
-        for b in touched:
-            _touch(self.spark, f"{folder}/_touched-{b}")
-        _touch(self.spark, f"{folder}/{COMMITTED}")
-        return folder
