@@ -12,6 +12,7 @@ from tasktrail.operators import html_nodes as H
 from tasktrail.operators import pages as P
 from tasktrail.operators.requests import first_visits
 from tasktrail.operators import documents as D
+from tasktrail.operators.index import build_postings
 from tasktrail.plans.activity import activity_poll_rows
 from tasktrail.plans.documents import decoded_doc_events, file_document_rows
 from tasktrail.plans.extraction import extract_pages
@@ -61,9 +62,17 @@ def crawl_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_visited(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every admitted pair with its fetch outcome, failures included."""
-    return request_crawl(spark, tables_dir).visited.select(
-        "task", "url_key", "depth_left", F.col("ord").alias("seq"), "status")
+    """Every admitted pair with its fetch outcome, failures included.
+
+    The table is written after the page documents and postings that it covers, so a
+    pair that it lists as fetched can be searched.
+    """
+    run = request_crawl(spark, tables_dir)
+    D.upsert_documents(None, page_documents_of(run)).write.parquet(f"{run.run}/page_docs")
+    build_postings(spark.read.parquet(f"{run.run}/page_docs")).write.parquet(f"{run.run}/postings")
+    run.visited.select("task", "url_key", "depth_left", F.col("ord").alias("seq"), "status") \
+        .write.parquet(f"{run.run}/visited_pairs")
+    return spark.read.parquet(f"{run.run}/visited_pairs")
 
 
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
