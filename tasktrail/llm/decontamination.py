@@ -2,8 +2,8 @@
 
 A passage of n characters with at most e edits shares at least n + 1 - q - q * e of its
 q-grams with the original, all near one diagonal of the alignment.  Shared q-grams are
-counted in overlapping bands of diagonals.  Bands that reach the bound are aligned, which
-decides.
+counted in overlapping bands of diagonals, for every piece of the passage that has the length
+asked for.  Pieces that reach the bound are aligned, which decides.
 """
 
 from __future__ import annotations
@@ -29,44 +29,42 @@ def plain(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return data[keep], np.append(0, np.cumsum(keep))[offsets]
 
 
-def edits_within(piece: np.ndarray, region: np.ndarray, most: int) -> bool:
-    """Whether some part of `region` becomes `piece` with at most `most` edits.
+def edits_within(pieces: np.ndarray, regions: np.ndarray, most: int) -> bool:
+    """Whether some part of a row of `regions` becomes that row of `pieces` with at most `most` edits.
 
-    Aligns row by row; a cell is reached from above, from the left or diagonally.
+    Aligns all pairs at once, byte by byte; a cell is reached from above, from the left or diagonally.
     """
-    places = np.arange(len(region) + 1)
-    row = np.zeros(len(region) + 1, np.int64)
-    for n, byte in enumerate(piece.tolist(), 1):
+    places = np.arange(regions.shape[1] + 1)
+    row = np.zeros((len(regions), regions.shape[1] + 1), np.int64)
+    for n in range(pieces.shape[1]):
         new = row + 1
-        np.minimum(new[1:], row[:-1] + (region != byte), out=new[1:])
-        row = np.minimum.accumulate(new - places) + places
-        if row.min() > most:
-            return False
-    return bool(row.min() <= most)
+        np.minimum(new[:, 1:], row[:, :-1] + (regions != pieces[:, n, None]), out=new[:, 1:])
+        row = np.minimum.accumulate(new - places, axis=1) + places
+        alive = row.min(axis=1) <= most
+        if not alive.all():
+            pieces, regions, row = pieces[alive], regions[alive], row[alive]
+    return len(row) > 0
 
 
 class Passages:
-    """The q-grams of a set of passages, each cut into overlapping pieces of limited length."""
+    """The q-grams of a set of passages, to find any piece of limited length of each."""
 
     def __init__(self, items: list[tuple[str, str]], q: int, share: float, piece: int):
-        self.q, self.items, self.pieces, self.most = q, [], [], []
+        self.q, self.items, self.bodies = q, [], []
         for name, text in items:
             raw = np.frombuffer(text.strip().encode(), np.uint8)
             body = plain(raw, np.array([0, len(raw)]))[0]
-            last = max(len(body) - piece, 0)
-            for start in sorted({*range(0, last, piece // 2), last}):
-                part = body[start:start + piece]
-                # No more edits than leave one q-gram for certain.
-                if len(part) >= 2 * q:
-                    self.items.append(name)
-                    self.pieces.append(part)
-                    self.most.append(min(int(share * len(part)), (len(part) - q) // q))
-        sizes = np.array([len(p) for p in self.pieces], np.int64)
-        self.most = np.array(self.most, np.int64)
-        self.least = sizes + 1 - q - q * self.most
+            if min(len(body), piece) >= 2 * q:
+                self.items.append(name)
+                self.bodies.append(body)
+        sizes = np.array([len(b) for b in self.bodies], np.int64)
+        self.piece = np.minimum(sizes, piece)
+        # No more edits than leave one q-gram for certain.
+        self.most = np.minimum((share * self.piece).astype(np.int64), (self.piece - q) // q)
+        self.least = self.piece + 1 - q - q * self.most
         self.band = int(self.most.max(initial=0)) + 1
-        flat = np.concatenate([*self.pieces, np.empty(0, np.uint8)])
-        counts = np.maximum(sizes - q + 1, 0)
+        flat = np.concatenate([*self.bodies, np.empty(0, np.uint8)])
+        counts = sizes - q + 1
         at = gather(np.cumsum(sizes) - sizes, counts)
         grams = SpanHashes(flat).of(at, at + q)
         order = np.argsort(grams, kind="stable")
@@ -77,10 +75,10 @@ class Passages:
         self.seen[self.grams >> np.uint64(42)] = True
 
     def first_match(self, data: np.ndarray, offsets: np.ndarray) -> list[str | None]:
-        """The name of a passage that each text contains, or None."""
+        """The name of a passage that each text contains a piece of, or None."""
         found: list[str | None] = [None] * (len(offsets) - 1)
         data, offsets = plain(data, offsets)
-        if len(data) < self.q or not self.pieces:
+        if len(data) < self.q or not self.bodies:
             return found
         places = np.arange(len(data) - self.q + 1)
         grams = SpanHashes(data).of(places, places + self.q)
@@ -88,35 +86,53 @@ class Passages:
         low = np.searchsorted(self.grams, grams[at])
         count = np.searchsorted(self.grams, grams[at], "right") - low
         hit, at = gather(low, count), np.repeat(at, count)
-        diagonal = at - self.place[hit] + self.band  # of the passage's start
-        text = np.searchsorted(offsets, at, "right") - 1
         # Every diagonal lies in two bands, so that any `band` neighbours share one.
-        band = diagonal // self.band
-        keys = np.concatenate([band, band - 1]) * len(self.pieces) + np.tile(self.owner[hit], 2)
-        keys, first, counts = np.unique(np.stack([np.tile(text, 2), keys]), axis=1,
-                                        return_index=True, return_counts=True) if len(hit) else (
-            np.empty((2, 0), np.int64), None, np.empty(0, np.int64))
-        piece = keys[1] % len(self.pieces)
-        for k in np.flatnonzero(counts >= self.least[piece]).tolist():
-            row, own = int(keys[0, k]), int(piece[k])
+        band = (at - self.place[hit]) // self.band
+        keys = ((band[:, None] - np.arange(2)) * len(self.bodies) + self.owner[hit][:, None]).ravel()
+        order = np.argsort(keys, kind="stable")  # leaves each band in the order of the text
+        keys, at, place = keys[order], at[order // 2], self.place[hit[order // 2]]
+        # A piece shows as `least` q-grams of one band within the piece's length and its edits.
+        own = keys % len(self.bodies)
+        last = np.arange(len(keys)) + self.least[own] - 1
+        first = np.flatnonzero(last < len(keys))
+        last, own = last[first], own[first]
+        first = first[(keys[last] == keys[first])
+                      & (at[last] - at[first] <= self.piece[own] + self.most[own] - self.q)]
+        text = np.searchsorted(offsets, at[first], "right") - 1
+        for row, key in sorted(set(zip(text.tolist(), keys[first].tolist()))):
             if found[row] is None:
-                start = (int(keys[1, k]) // len(self.pieces) - 1) * self.band
-                part, most = self.pieces[own], int(self.most[own])
-                region = data[max(start - most, offsets[row]):
-                              min(start + 2 * self.band + len(part) + most, offsets[row + 1])]
-                if part.tobytes() in region.tobytes() or edits_within(part, region, most):
+                band, own = divmod(key, len(self.bodies))
+                group = slice(*np.searchsorted(keys, [key, key + 1]))
+                inside = (at[group] >= offsets[row]) & (at[group] < offsets[row + 1])
+                if self._aligned(own, np.sort(place[group][inside]), band * self.band,
+                                 data[offsets[row]:offsets[row + 1]], int(offsets[row])):
                     found[row] = self.items[own]
         return found
 
+    def _aligned(self, own: int, shared: np.ndarray, diagonal: int, text: np.ndarray, offset: int) -> bool:
+        """Whether `text` has a piece of passage `own`, given the places of the q-grams shared in a band."""
+        body, size, most = self.bodies[own], int(self.piece[own]), int(self.most[own])
+        starts = np.arange(len(body) - size + 1)
+        counts = np.searchsorted(shared, starts + size - self.q, "right") - np.searchsorted(shared, starts)
+        starts = starts[np.argsort(-counts, kind="stable")][:np.count_nonzero(counts >= self.least[own])]
+        width = np.arange(size + 2 * self.band + 2 * most)
+        # The likeliest piece first, which mostly settles it.
+        for some in np.split(starts, range(1, len(starts), 256)):
+            at = some[:, None] + (diagonal - offset - most) + width
+            regions = np.where((at >= 0) & (at < len(text)), text[np.clip(at, 0, len(text) - 1)], np.int16(-1))
+            if edits_within(body[some[:, None] + np.arange(size)], regions, most):
+                return True
+        return False
+
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text",
                             q: int = 12, share: float = 0.05, piece: int = 120,
                             block_bytes: int = 16 << 20) -> DataFrame:
     """`docs` with `benchmark_item`, an item whose passage the text contains, or null.
 
-    A passage counts if a piece of `piece` characters of the item, or the whole of a shorter
+    A passage counts if any piece of `piece` characters of the item, or the whole of a shorter
     one, stands in the text with at most `share` of its characters edited; letter case and
-    the amount of white space don't matter.  Items of fewer than 2 * q characters are too
+    the amount of white space don't matter.  Characters are counted as UTF-8 bytes.  Items of fewer than 2 * q characters are too
     short to tell a quote from chance and match nothing.  Null and empty texts contain
     nothing.  The benchmark is read in blocks of about `block_bytes`, so that what a task
     holds stays bounded; each block is one more pass over the texts.
