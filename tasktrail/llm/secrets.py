@@ -25,9 +25,12 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# A word, or words joined by marks as in paths and names: lower case, capitalized or upper case.
+_WORDS = re.compile(r"[+/_=-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/_=-]+|\Z))+")
 
 # Bits per character from which a window is random, by the characters its string is made of.
-LIMITS = ((re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Za-z0-9]+"), 3.7), (re.compile(r".+"), 3.8))
+LIMITS = ((re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Za-z]+"), 3.6),
+          (re.compile(r"[A-Za-z0-9]+"), 3.7), (re.compile(r".+"), 3.8))
 # Strings that look random and are no secrets: UUIDs, plain numbers and dates.
 ALLOWED = (r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}", r"[0-9+/_=-]+")
 
@@ -63,12 +66,12 @@ def secret_spans(text: str, allowed: re.Pattern, window: int = 20) -> list[tuple
     known = list(found)
     for m in _CANDIDATE.finditer(text):
         string = m[0]
-        if string.isalpha() and (string.islower() or string[1:].islower() or string.isupper()):
-            continue  # written like a word
+        if _WORDS.fullmatch(string):
+            continue
         if allowed.fullmatch(string) or any(a < m.end() and m.start() < b for a, _, b in known):
             continue
         limit = next(bits for kind, bits in LIMITS if kind.fullmatch(string))
-        if any(c.isdigit() for c in string) and peak_entropy(string, window) >= limit:
+        if peak_entropy(string, window) >= limit:
             found.append((m.start(), 3, m.end()))
     return sorted(found)
 
@@ -78,7 +81,8 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
 
     Kinds: assign (a value given to a password-like name), access (cloud access keys), hex
     (long lower-case hexadecimal strings) and entropy (other random strings that overlap none
-    of these and match none of the `allowed` patterns whole).  Ordered by start, then kind.
+    of these and match none of the `allowed` patterns whole).  Letters written like words, in
+    one case or capitalized, alone or joined by marks, are not random.  Ordered by start, then kind.
     Null and empty texts have none.  An input column named `secrets` is replaced.
     """
     def compute():
