@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Sequence
 
@@ -63,16 +64,22 @@ def secret_spans(text: str, allowed: re.Pattern, window: int = 20) -> list[tuple
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
-    known = list(found)
+    known = sorted((start, end) for start, _, end in found)
+    first = 0
     for m in _CANDIDATE.finditer(text):
-        string = m[0]
-        if _WORDS.fullmatch(string):
+        if allowed.fullmatch(m[0]):
             continue
-        if allowed.fullmatch(string) or any(a < m.end() and m.start() < b for a, _, b in known):
-            continue
-        limit = next(bits for kind, bits in LIMITS if kind.fullmatch(string))
-        if peak_entropy(string, window) >= limit:
-            found.append((m.start(), 3, m.end()))
+        at = m.start()
+        while first < len(known) and known[first][1] <= at:
+            first += 1
+        # What known shapes leave of the string can be a secret of its own.
+        for start, end in [*known[first:bisect_left(known, (m.end(),))], (m.end(), m.end())]:
+            if start - at >= 20:
+                string = text[at:start]
+                limit = next(bits for kind, bits in LIMITS if kind.fullmatch(string))
+                if not (_WORDS.fullmatch(string) or allowed.fullmatch(string)) and peak_entropy(string, window) >= limit:
+                    found.append((at, 3, start))
+            at = max(at, end)
     return sorted(found)
 
 
@@ -80,9 +87,10 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
     """`docs` with `secrets`, an array of (kind, start, end) in code points, end exclusive.
 
     Kinds: assign (a value given to a password-like name), access (cloud access keys), hex
-    (long lower-case hexadecimal strings) and entropy (other random strings that overlap none
-    of these and match none of the `allowed` patterns whole).  Letters written like words, in
-    one case or capitalized, alone or joined by marks, are not random.  Ordered by start, then kind.
+    (long lower-case hexadecimal strings) and entropy (other random strings, or what
+    these kinds leave of one, of 20 or more characters, that match none of the `allowed`
+    patterns whole).  Letters written like words, in one case or capitalized, alone or joined
+    by marks, are not random.  Ordered by start, then kind.
     Null and empty texts have none.  An input column named `secrets` is replaced.
     """
     def compute():
