@@ -29,7 +29,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """Drop documents that contain a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     found = decontamination.find_benchmark_passages(docs, benchmark)
-    return found.where("benchmark_item is null").select(*docs.columns)
+    return found.where("size(benchmark_items) = 0").select(*docs.columns)
 
 
 def redact(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -74,12 +74,12 @@ class Passages:
         self.seen = np.zeros(1 << 22, bool)
         self.seen[self.grams >> np.uint64(42)] = True
 
-    def first_match(self, data: np.ndarray, offsets: np.ndarray) -> list[str | None]:
-        """The name of a passage that each text contains a piece of, or None."""
-        found: list[str | None] = [None] * (len(offsets) - 1)
+    def matches(self, data: np.ndarray, offsets: np.ndarray) -> list[list[str]]:
+        """The names of all passages that each text contains a piece of, in order."""
+        found: list[set[str]] = [set() for _ in offsets[1:]]
         data, offsets = plain(data, offsets)
         if len(data) < self.q or not self.bodies:
-            return found
+            return [[] for _ in found]
         places = np.arange(len(data) - self.q + 1)
         grams = SpanHashes(data).of(places, places + self.q)
         at = np.flatnonzero(self.seen[grams >> np.uint64(42)])
@@ -100,14 +100,14 @@ class Passages:
                       & (at[last] - at[first] <= self.piece[own] + self.most[own] - self.q)]
         text = np.searchsorted(offsets, at[first], "right") - 1
         for row, key in sorted(set(zip(text.tolist(), keys[first].tolist()))):
-            if found[row] is None:
-                band, own = divmod(key, len(self.bodies))
+            band, own = divmod(key, len(self.bodies))
+            if self.items[own] not in found[row]:
                 group = slice(*np.searchsorted(keys, [key, key + 1]))
                 inside = (at[group] >= offsets[row]) & (at[group] < offsets[row + 1])
                 if self._aligned(own, np.sort(place[group][inside]), band * self.band,
                                  data[offsets[row]:offsets[row + 1]], int(offsets[row])):
-                    found[row] = self.items[own]
-        return found
+                    found[row].add(self.items[own])
+        return [sorted(names) for names in found]
 
     def _aligned(self, own: int, shared: np.ndarray, diagonal: int, text: np.ndarray, offset: int) -> bool:
         """Whether `text` has a piece of passage `own`, given the places of the q-grams shared in a band."""
@@ -128,13 +128,13 @@ class Passages:
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, item: str = "item_id", text: str = "text",
                             q: int = 12, share: float = 0.05, piece: int = 120,
                             block_bytes: int = 16 << 20) -> DataFrame:
-    """`docs` with `benchmark_item`, an item whose passage the text contains, or null.
+    """`docs` with `benchmark_items`, the ids of all items whose passages the text contains.
 
     A passage counts if any piece of `piece` characters of the item, or the whole of a shorter
     one, stands in the text with at most `share` of its characters edited; letter case and
     the amount of white space don't matter.  Characters are counted as UTF-8 bytes.  Items of fewer than 2 * q characters are too
     short to tell a quote from chance and match nothing.  Null and empty texts contain
-    nothing.  The benchmark is read in blocks of about `block_bytes`, so that what a task
+    nothing, which is an empty array.  The benchmark is read in blocks of about `block_bytes`, so that what a task
     holds stays bounded; each block is one more pass over the texts.
     """
     spark = docs.sparkSession
@@ -150,7 +150,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, item: str = "
 
         def compute(shared=shared):
             passages = Passages(shared.value, q, share, piece)
-            return lambda data, offsets: (pa.array(passages.first_match(data, offsets), pa.string()),)
+            return lambda data, offsets: (pa.array(passages.matches(data, offsets), pa.list_(pa.string())),)
 
-        out = add_columns(out, f"{name} string", compute, text)
-    return out.withColumn("benchmark_item", F.coalesce(*names)).drop(*names)
+        out = add_columns(out, f"{name} array<string>", compute, text)
+    return out.withColumn("benchmark_items", F.array_sort(F.array_distinct(F.concat(*names)))).drop(*names)

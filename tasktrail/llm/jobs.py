@@ -84,7 +84,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with a benchmark item whose passage it contains, or null."""
+    """Every document with all benchmark items whose passages it contains."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     docs = _documents(spark, tables_dir).select("doc_id", "text")
-    return decontamination.find_benchmark_passages(docs, benchmark).select("doc_id", "benchmark_item")
+    return decontamination.find_benchmark_passages(docs, benchmark).select("doc_id", "benchmark_items")
