@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasktrail.llm import bpe, decontamination, near_duplicates, neighbours, quality, repeated_passages, secrets, token_files
+from tasktrail.llm import (bpe, collocations, decontamination, near_duplicates, neighbours, quality, repeated_passages,
+                           repeated_phrases, secrets, token_files, whitening)
 from tasktrail.session import new_run_dir
 
 
@@ -88,3 +89,31 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     docs = _documents(spark, tables_dir).select("doc_id", "text")
     return decontamination.find_benchmark_passages(docs, benchmark).select("doc_id", "benchmark_items")
+
+
+def language_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations of two to five words."""
+    phrases = collocations.frequent_phrases(_documents(spark, tables_dir))
+    return collocations.collocations(phrases, top=2000).withColumnRenamed("label", "lang")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest directions of all, each with unit variance."""
+    rows = whitening.finite_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), "embedding").select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100000).alias("x"))
+    model = whitening.fit_whitening(rows, "x", components=8)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    shares = F.array(*(F.lit(float(v / model.total_variance)) for v in model.variances))
+    return (whitening.whiten(rows, "x", model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"),
+                    F.col("deviation").cast("bigint").alias("deviation"), "whitened",
+                    F.get(shares, "place").alias("explained"), F.lit(model.identity_error).alias("identity_error")))
+
+
+def repeated_phrase_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of 20 words that stand earlier in the corpus."""
+    found = repeated_phrases.drop_repeated_phrases(_documents(spark, tables_dir), length=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"), F.col("kept").alias("text"))
