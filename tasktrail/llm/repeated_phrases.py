@@ -44,7 +44,7 @@ def _words_of(data: np.ndarray, offsets: np.ndarray):
 
 
 def _passages(length: int):
-    run_length = (length + 1) // 2
+    run_length = max(length // 5, 1)
 
     def run(batches):
         for batch in batches:
@@ -218,8 +218,13 @@ def drop_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "tex
      .write.parquet(f"{folder}/passages"))
     passages = spark.read.parquet(f"{folder}/passages")
 
+    again = passages.groupBy("key").agg(F.count("*").alias("n"), F.max("several").alias("several")).where(
+        "n > 1 or several").select("key")
+    passages.join(again, "key", "left_semi").write.parquet(f"{folder}/candidates")
+    candidates = spark.read.parquet(f"{folder}/candidates")
+
     place = F.struct("doc", "start", "count")
-    contents = passages.groupBy("key", "content").agg(
+    contents = candidates.groupBy("key", "content").agg(
         F.min(place).alias("first"), (F.min(place) < F.max(place)).alias("copied"), F.max("several").alias("several"))
     contents.where("copied or several").write.parquet(f"{folder}/copied")
     recurring = (contents.groupBy("key").agg(F.count("*").alias("kinds"), F.max("several").alias("several"))
@@ -240,7 +245,7 @@ def drop_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "tex
     firsts = windows.groupBy("window").agg(F.min("at").alias("first"), F.max("at").alias("last")).where("first < last")
     spread = windows.join(firsts, "window").where("at > first").select("at.doc", "at.start", F.lit(1).alias("count"))
     copies = spark.read.parquet(f"{folder}/copied").where("copied").select("key", "content", "first")
-    later = passages.join(copies, ["key", "content"]).where(place > F.col("first")).select("doc", "start", F.col("count").cast("int"))
+    later = candidates.join(copies, ["key", "content"]).where(place > F.col("first")).select("doc", "start", F.col("count").cast("int"))
     ranges = (located.union(spread).union(later)
               .groupBy("doc").agg(F.collect_list(F.struct("start", "count")).alias("ranges")))
     return (texts.join(ranges, "doc", "left")
