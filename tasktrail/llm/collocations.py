@@ -14,6 +14,7 @@ written out and whose counts are confirmed word by word in a last scan.
 from __future__ import annotations
 
 import hashlib
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -64,7 +65,7 @@ def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
 def _count(reached, step: int, cycle: int, longest: int):
     """Counts of the phrases whose cycle covers this scan, with the scan that each began at."""
     def run(batches):
-        table = reached.value
+        table = np.frombuffer(zlib.decompress(reached.value), np.uint8)
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def flush():
@@ -106,7 +107,7 @@ def _slot_bits(size: int, part: int = 1 << 16):
 def _name(reached, longest: int):
     """Counts of all phrases that may be frequent, by their words; a null phrase counts all words."""
     def run(batches):
-        table = reached.value
+        table = np.frombuffer(zlib.decompress(reached.value), np.uint8)
         counts: dict[tuple[str, str | None], int] = {}
 
         def flush():
@@ -163,13 +164,14 @@ def frequent_phrases(docs: DataFrame, text: str = "text", label: str = "lang", l
     step, last = 0, 0
     running = None
     while step < cycle or step <= last + cycle:
-        shared = spark.sparkContext.broadcast(reached)
+        shared = spark.sparkContext.broadcast(zlib.compress(reached, 1))
         counts = (texts.where(F.col("shard") == step % cycle).select("label", "text")
                   .mapInArrow(_count(shared, step, cycle, longest), "phrase bigint, began smallint, n bigint"))
         if running is not None:
             counts = counts.union(running.where(F.col("began") + cycle > step))
         counts.groupBy("phrase", "began").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts-{step}")
         running = spark.read.parquet(f"{folder}/counts-{step}")
+        shared.destroy()
         part = F.col("phrase").bitwiseAND(slots - 1).bitwiseAND(-65536)
         marks = running.where(F.col("n") >= least).select("phrase").groupBy(part).applyInArrow(
             _slot_bits(slots), "part int, bits binary").collect()
@@ -184,7 +186,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", label: str = "lang", l
             last = step
         step += 1
 
-    shared = spark.sparkContext.broadcast(reached)
+    shared = spark.sparkContext.broadcast(zlib.compress(reached, 1))
     named = (texts.select("label", "text").mapInArrow(_name(shared, longest), "label string, phrase string, n bigint")
              .groupBy("label", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()))
     named.select("label", "phrase", F.coalesce(F.size(F.split("phrase", " ")), F.lit(0)).alias("words"), "n").write.parquet(
