@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tasktrail.functions.urls import url_key
 from tasktrail.operators import crawl as C
 from tasktrail.operators import html_nodes as H
+from tasktrail.operators.fetch import Fetcher, LivePages
 from tasktrail.operators import pages as P
 from tasktrail.operators.requests import first_visits
 from tasktrail.operators import documents as D
@@ -45,6 +46,22 @@ class CrawlRun:
         return self.visited.filter(F.col("status") == P.STATUS_OK)
 
 
+class LiveCrawlRun(CrawlRun):
+    """One crawl that fetches each page when it is first reached.
+
+    Takes the arguments of :class:`tasktrail.operators.fetch.LivePages`.
+    """
+
+    def __init__(self, spark: SparkSession, seeds: DataFrame, fetcher: Fetcher, label: str = "live-crawl",
+                 prepare=None, **limits):
+        self.spark = spark
+        self.run = new_run_dir(spark, label)
+        self.pages = LivePages(spark, f"{self.run}/pages", fetcher, prepare, **limits)
+        self.visited = C.crawl(spark, seeds, None, None, f"{self.run}/visited", reach=self.pages.reach)
+        self.fetch = self.pages.fetched()
+        self.links = self.pages.links()
+
+
 def request_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted request lines as crawl seeds ordered by ``seq``."""
     return accepted_requests(spark, tables_dir).select(
@@ -67,12 +84,24 @@ def crawl_visited(spark: SparkSession, tables_dir: str) -> DataFrame:
     The table is written after the page documents and postings that it covers, so a
     pair that it lists as fetched can be searched.
     """
-    run = request_crawl(spark, tables_dir)
+    return index_crawl(request_crawl(spark, tables_dir))
+
+
+def index_crawl(run: CrawlRun) -> DataFrame:
+    """Write a crawl's page documents, their postings and then its visited table, which is returned."""
     D.upsert_documents(None, page_documents_of(run)).write.parquet(f"{run.run}/page_docs")
-    build_postings(spark.read.parquet(f"{run.run}/page_docs")).write.parquet(f"{run.run}/postings")
+    build_postings(run.spark.read.parquet(f"{run.run}/page_docs")).write.parquet(f"{run.run}/postings")
     run.visited.select("task", "url_key", "depth_left", F.col("ord").alias("seq"), "status") \
         .write.parquet(f"{run.run}/visited_pairs")
-    return spark.read.parquet(f"{run.run}/visited_pairs")
+    return run.spark.read.parquet(f"{run.run}/visited_pairs")
+
+
+def live_crawl(spark: SparkSession, seeds: DataFrame, fetcher: Fetcher, prepare=None, **limits) -> DataFrame:
+    """Crawl through ``fetcher`` and index the pages; returns every call made:
+    ``url_key, attempt, host, status, started_at``."""
+    run = LiveCrawlRun(spark, seeds, fetcher, prepare=prepare, **limits)
+    index_crawl(run)
+    return run.pages.calls().select("url_key", "attempt", "host", "status", "started_at")
 
 
 def crawl_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
