@@ -33,7 +33,11 @@ def decode_requests(raw: DataFrame) -> DataFrame:
     """
     # Rows sharing a seq are copies of one message: a whole-row distinct keeps
     # one, as a hash aggregate rather than a sort-based first-row pick.
-    rows = raw.select("seq", "arrived_at", "line").distinct()
+    return decode_lines(raw.select("seq", "arrived_at", "line").distinct())
+
+
+def decode_lines(rows: DataFrame) -> DataFrame:
+    """`decode_requests` row by row, copies included, as a stream needs it."""
     parts = F.split(F.rtrim(F.col("line")), " ", -1)
     return (rows
             .select("seq", "arrived_at", "line", parts.alias("_p"))
