@@ -5,10 +5,10 @@ counted from the start.  A longer phrase is counted from the scan after both the
 without its last word and the one without its first word have reached the threshold, for one
 full cycle.  So counts of all lengths grow side by side, and most phrases are never counted.
 
-Which phrases have reached the threshold, and when, stands in a table of fixed size by their
-hash.  Phrases that share a slot can only start too early, never too late, and each is still
-counted for exactly one cycle.  The same table then picks the phrases whose words are
-written out and whose counts are confirmed word by word in a last scan.
+Which phrases have reached the threshold, and when, stands in a table of fixed size, three
+slots a phrase.  Phrases that share slots can only start too early, never too late, and each
+is still counted for exactly one cycle.  The same table then picks the phrases whose words
+are written out and whose counts are confirmed word by word in a last scan.
 """
 
 from __future__ import annotations
@@ -30,6 +30,8 @@ _BREAKS = _PIECE_END | np.isin(np.arange(256), [0x20, 0x09])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _NEVER = 255
+_SHIFTS = (0, 16, 32)
+_PART = 1 << 16
 _HELD = 1 << 21
 
 
@@ -58,8 +60,10 @@ def _phrases(batch: pa.RecordBatch, longest: int):
         yield data, starts, ends, first + row, left, hashes
 
 
-def _slots(hashes: np.ndarray, size: int) -> np.ndarray:
-    return (hashes & np.uint64(size - 1)).astype(np.int64)
+def _reached_at(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The scan by whose end each phrase had reached the threshold, at the latest."""
+    slots = [table[(hashes >> np.uint64(shift) & np.uint64(len(table) - 1)).astype(np.int64)] for shift in _SHIFTS]
+    return np.maximum.reduce(slots)
 
 
 def _count(reached, step: int, cycle: int, longest: int):
@@ -80,7 +84,7 @@ def _count(reached, step: int, cycle: int, longest: int):
                 if step < cycle:
                     held.append((hashes[0], np.zeros(len(hashes[0]), np.int16)))
                 for size in range(2, longest + 1):
-                    part = table[_slots(hashes[size - 2], len(table))].astype(np.int16)
+                    part = _reached_at(table, hashes[size - 2]).astype(np.int16)
                     began = np.maximum(part[:-1], part[1:]) + 1
                     due = (left[:len(began)] >= size) & (began <= step) & (step < began + cycle)
                     if not due.any():
@@ -93,15 +97,13 @@ def _count(reached, step: int, cycle: int, longest: int):
     return run
 
 
-def _slot_bits(size: int, part: int = 1 << 16):
-    """The slots of the given phrases, as bits, `part` slots a row."""
-    def run(table: pa.Table) -> pa.Table:
-        slots = _slots(table.column("phrase").to_numpy().view(np.uint64), size)
-        bits = np.zeros(part, bool)
-        bits[slots % part] = True
-        return pa.table({"part": pa.array([int(slots[0]) // part], pa.int32()),
-                         "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-    return run
+def _slot_bits(table: pa.Table) -> pa.Table:
+    """The given slots as one row of bits; all lie in one part of the table."""
+    slots = table.column("slot").to_numpy()
+    bits = np.zeros(_PART, bool)
+    bits[slots % _PART] = True
+    return pa.table({"part": pa.array([int(slots[0]) // _PART], pa.int32()),
+                     "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
 def _name(reached, longest: int):
@@ -125,7 +127,7 @@ def _name(reached, longest: int):
                     key = labels[int(at)].as_py(), None
                     counts[key] = counts.get(key, 0) + int(n)
                 for size, own in enumerate(hashes, 1):
-                    places = np.flatnonzero((left[:len(own)] >= size) & (table[_slots(own, len(table))] != _NEVER))
+                    places = np.flatnonzero((left[:len(own)] >= size) & (_reached_at(table, own) != _NEVER))
                     unique, first, times = np.unique(own[places], return_index=True, return_counts=True)
                     for phrase, place, n in zip(unique.tolist(), places[first].tolist(), times.tolist()):
                         key = named.get(phrase)
@@ -152,6 +154,7 @@ def frequent_phrases(docs: DataFrame, text: str = "text", label: str = "lang", l
     A row with a null phrase and 0 words gives all word occurrences of the label.
     Work: about `longest` cycles over the texts at most.  `slots` must be a power of two of
     65,536 or more; it bounds what each task holds, and only decides how well phrases are sifted.
+    Ten slots for each phrase in the result sift out nearly all others.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "collocations")
@@ -172,9 +175,9 @@ def frequent_phrases(docs: DataFrame, text: str = "text", label: str = "lang", l
         counts.groupBy("phrase", "began").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts-{step}")
         running = spark.read.parquet(f"{folder}/counts-{step}")
         shared.destroy()
-        part = F.col("phrase").bitwiseAND(slots - 1).bitwiseAND(-65536)
-        marks = running.where(F.col("n") >= least).select("phrase").groupBy(part).applyInArrow(
-            _slot_bits(slots), "part int, bits binary").collect()
+        own_slots = F.array(*(F.shiftrightunsigned("phrase", shift).bitwiseAND(slots - 1) for shift in _SHIFTS))
+        marks = (running.where(F.col("n") >= least).select(F.explode(own_slots).alias("slot")).distinct()
+                 .groupBy(F.shiftright("slot", 16)).applyInArrow(_slot_bits, "part int, bits binary").collect())
         fresh = 0
         for row in marks:  # at most slots / 8 bytes in all
             bits = np.unpackbits(np.frombuffer(row.bits, np.uint8)).astype(bool)

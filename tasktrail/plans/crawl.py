@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tasktrail.functions.urls import url_key
 from tasktrail.operators import crawl as C
+from tasktrail.operators.as_of import as_of
 from tasktrail.operators import html_nodes as H
 from tasktrail.operators.fetch import Fetcher, LivePages
 from tasktrail.operators import pages as P
@@ -17,7 +18,7 @@ from tasktrail.operators.index import build_postings
 from tasktrail.plans.activity import activity_poll_rows
 from tasktrail.plans.documents import decoded_doc_events, file_document_rows
 from tasktrail.plans.extraction import extract_pages
-from tasktrail.plans.requests import accepted_requests
+from tasktrail.plans.requests import accepted_requests, recrawl_expired
 from tasktrail.session import new_run_dir
 from tasktrail.sources.tables import read_table
 
@@ -165,6 +166,37 @@ def document_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.union_documents(pages, files)
 
 
+def page_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored pages kept fresh: each admitted request fetches its page as it stood on arrival.
+
+    A success replaces the pair's page whole; a failure leaves it and is written down with
+    its status.  The newest pages are written with their main text, and only they have
+    postings.  ``fetches`` counts the successes.
+    """
+    folder = new_run_dir(spark, "page-refresh")
+    snaps = read_table(spark, tables_dir, "page_snapshots")
+    outcomes = snaps.select("snapshot_id", P.fetch_status(F.col("http_status"), F.col("html")).alias("status"))
+    (as_of(recrawl_expired(spark, tables_dir), snaps.select(F.col("url").alias("url_key"), "fetched_at", "snapshot_id"),
+           "url_key", "arrived_at", "fetched_at", "snapshot_id")
+     .join(outcomes, "snapshot_id", "left").withColumn("status", F.coalesce("status", F.lit("missing")))
+     .write.parquet(f"{folder}/fetches"))
+    fetched = spark.read.parquet(f"{folder}/fetches").filter(F.col("status") == P.STATUS_OK)
+    newest = (fetched.groupBy("task", "url_key")
+              .agg(F.max(F.struct("arrived_at", "seq", "url", F.col("user"), "snapshot_id")).alias("w"),
+                   F.count("*").alias("fetches"))
+              .select("task", "url_key", "w.url", "w.user", "w.seq", "w.snapshot_id", "fetches"))
+    newest.write.parquet(f"{folder}/newest")
+    newest = spark.read.parquet(f"{folder}/newest")
+    pages = snaps.join(newest.select("snapshot_id").distinct(), "snapshot_id", "left_semi")
+    (newest.join(extract_pages(spark, pages.select("snapshot_id", "url", "html")).drop("url"), "snapshot_id", "left")
+     .select("task", "url_key", F.col("url").alias("id"), F.lit("page").alias("kind"), "url",
+             F.lit(None).cast("string").alias("file"), "title", "content", F.col("user"), "seq", "snapshot_id", "fetches")
+     .write.parquet(f"{folder}/page_docs"))
+    docs = spark.read.parquet(f"{folder}/page_docs")
+    build_postings(docs).write.parquet(f"{folder}/postings")
+    return docs.select("task", "url_key", "id", "snapshot_id", "title", F.col("user"), "seq", "fetches")
+
+
 def activity_to_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polled activity to crawl requests, the crawl over snapshots, and page
     documents: request lines, the visited table and documents are written."""
