@@ -42,14 +42,18 @@ def parse_object(text: Column, fields: str) -> Column:
     return F.when(held["_bad"].isNull() & held["v"].isNotNull() & _only_value(text), held["v"])
 
 
+# Everything up to the next number outside strings, from where the last match ended.
+_TO_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def as_written(text: Column, name: str, value: Column) -> Column:
-    """``value``, or the number as ``text`` writes it when field ``name`` holds that number.
+    """``value``, the field ``name`` of the object ``text``, with a number's own digits.
 
-    Parsing turns 1.50 into 1.5; the body still has the digits.
+    Parsing turns 1.50 into 1.5.  Where a value looks like a number, the object is read again
+    with all its numbers in quotes, so they stay text.
     """
-    number = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)\s*[,}}]', 1)
-    same = value.try_cast("double") == number.try_cast("double")
-    return F.when((F.length(value) < 400) & (number != "") & same, number).otherwise(value)
+    quoted = F.from_json(F.regexp_replace(text, _TO_NUMBER, '$1"$2"'), f"{name} string", _STRICT)
+    return F.when(value.rlike('^"?-?([0-9.eE+-]+|Infinity)"?$'), quoted[name]).otherwise(value)
 
 
 def _type(v: Column) -> Column:

@@ -51,7 +51,7 @@ def decode_doc_events(raw: DataFrame) -> DataFrame:
             .select("seq", "arrived_at", "body",
                     F.when(ok, J.json_string(v["filename"])).alias("filename"),
                     F.when(ok, J.json_string(v["task"])).alias("task"),
-                    F.when(ok, v["user"]).alias("user"),
+                    F.when(ok, J.as_written(F.col("body"), "user", v["user"])).alias("user"),
                     F.when(ok, J.as_written(F.col("body"), "content", v["content"])).alias("content"),
                     "reason"))
 

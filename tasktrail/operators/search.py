@@ -148,3 +148,25 @@ def popular_queries(requests: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     w = Window.partitionBy("task").orderBy(F.desc("requests"), F.asc("word"))
     return (counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
             .select("task", F.col("rank").cast("int"), "word", "requests"))
+
+
+def suggest_queries(requests: DataFrame, k: int = 8) -> DataFrame:
+    """``term, pos, suggestion, requests``: per searched first word, the ``k`` most asked texts it begins.
+
+    ``requests`` has ``query`` and ``first_word``.  Texts are lower-cased queries with single
+    spaces.  Requests are counted per text first.  A text then meets the terms through its
+    prefixes, of the lengths that terms have, and each partition keeps only its best ``k`` per
+    term before terms are shuffled, so a common prefix never gathers in one task.
+    """
+    text = F.trim(F.regexp_replace(F.lower("query"), r"[ \t\n\r\f\x0B]+", " "))
+    asked = requests.groupBy(text.alias("suggestion")).agg(F.count("*").alias("requests"))
+    terms = (requests.filter(F.col("first_word") != "").select(F.col("first_word").alias("term")).distinct()
+             .withColumn("prefix", F.lower("term")))
+    lengths = terms.agg(F.sort_array(F.collect_set(F.length("prefix"))).alias("lengths"))
+    begun = (asked.join(F.broadcast(lengths))  # one row, with a number per length of a word
+             .select("suggestion", "requests", F.explode(F.filter("lengths", lambda n: n < F.length("suggestion"))).alias("n"))
+             .select("suggestion", "requests", F.expr("left(suggestion, n)").alias("prefix")))
+    best = Window.partitionBy("prefix").orderBy(F.desc("requests"), "suggestion")
+    ranked = (begun.join(terms.select("prefix").distinct(), "prefix", "left_semi")
+              .withColumn("pos", F.row_number().over(best) - 1).filter(F.col("pos") < k))
+    return terms.join(ranked, "prefix").select("term", F.col("pos").cast("int").alias("pos"), "suggestion", "requests")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tasktrail.functions.urls import url_key
 from tasktrail.operators import crawl as C
 from tasktrail.operators.as_of import as_of
+from tasktrail.operators.blocklist import contained_entries
 from tasktrail.operators import html_nodes as H
 from tasktrail.operators.fetch import Fetcher, LivePages
 from tasktrail.operators import pages as P
@@ -166,6 +167,19 @@ def document_union(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.union_documents(pages, files)
 
 
+def blocklist_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crawled pages whose URL contains a blocklist entry, with the entries: they leave the store.
+
+    The document table and the postings of the other pages are written.
+    """
+    folder = new_run_dir(spark, "blocklist-cleanup")
+    docs = page_documents(spark, tables_dir)
+    covered = contained_entries(docs, "id", read_table(spark, tables_dir, "blocklist_entries"), "entry")
+    docs.join(covered, "id", "left_anti").select(*D.DOC_COLUMNS).write.parquet(f"{folder}/page_docs")
+    build_postings(spark.read.parquet(f"{folder}/page_docs")).write.parquet(f"{folder}/postings")
+    return docs.select("task", "id").join(covered, "id").select("task", "id", "entries")
+
+
 def page_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored pages kept fresh: each admitted request fetches its page as it stood on arrival.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tasktrail.operators import extract as X
 from tasktrail.operators import html_nodes as H
 from tasktrail.operators import pages as P
-from tasktrail.plans.pages import snapshots
+from tasktrail.plans.pages import imported_pages, snapshots
 
 
 def _nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,3 +105,9 @@ def extract_pages(spark: SparkSession, pages: DataFrame) -> DataFrame:
 def page_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, main text and article links of every fetched page."""
     return extract_pages(spark, P.fetched_pages(snapshots(spark, tables_dir)))
+
+
+def extract_downloads(spark: SparkSession, downloads: DataFrame) -> DataFrame:
+    """`extract_pages` of raw downloads: charset and base address come from the pages themselves."""
+    pages = imported_pages(spark, downloads)
+    return extract_pages(spark, pages.select(F.col("download_id").alias("snapshot_id"), F.col("base").alias("url"), "html"))
