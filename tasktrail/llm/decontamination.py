@@ -85,6 +85,30 @@ class Passages:
         at = np.flatnonzero(self.seen[grams >> np.uint64(42)])
         low = np.searchsorted(self.grams, grams[at])
         count = np.searchsorted(self.grams, grams[at], "right") - low
+        for part in self._parts(at, count):
+            self._match(at[part], low[part], count[part], data, offsets, found)
+        return [sorted(names) for names in found]
+
+    def _parts(self, at: np.ndarray, count: np.ndarray, most: int = 1 << 20):
+        """Slices of the q-grams of about `most` pairs of equal ones each, so repeated text stays bounded.
+
+        Neighbouring slices overlap by the length of a piece, so each piece lies whole in one.
+        """
+        if not len(at):
+            return
+        reach = int((self.piece + self.most).max())
+        pairs = np.append(0, np.cumsum(count))
+        first = end = 0
+        while end < len(at):
+            if end:
+                first = int(np.searchsorted(at, at[end] - reach))
+            end = max(int(np.searchsorted(pairs, pairs[first] + most, "right")) - 1,
+                      int(np.searchsorted(at, at[first] + 2 * reach)))
+            yield slice(first, end)
+
+    def _match(self, at: np.ndarray, low: np.ndarray, count: np.ndarray, data: np.ndarray, offsets: np.ndarray,
+               found: list[set[str]]) -> None:
+        """Add the passages that texts contain near the places `at`; `low` and `count` name the equal q-grams."""
         hit, at = gather(low, count), np.repeat(at, count)
         # Every diagonal lies in two bands, so that any `band` neighbours share one.
         band = (at - self.place[hit]) // self.band
@@ -107,7 +131,6 @@ class Passages:
                 if self._aligned(own, np.sort(place[group][inside]), band * self.band,
                                  data[offsets[row]:offsets[row + 1]], int(offsets[row])):
                     found[row].add(self.items[own])
-        return [sorted(names) for names in found]
 
     def _aligned(self, own: int, shared: np.ndarray, diagonal: int, text: np.ndarray, offset: int) -> bool:
         """Whether `text` has a piece of passage `own`, given the places of the q-grams shared in a band."""

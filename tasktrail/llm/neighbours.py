@@ -138,8 +138,8 @@ def build_index(rows: DataFrame, folder: str, key: str = "vec_id", vector: str =
                   " and abs(x) < double('infinity')) and exists(v, x -> x <> 0)")
     valid = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(
         good).where("id is not null")
-    first = valid.withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(F.col("n") <= copies)
-    first.groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids")).write.parquet(f"{folder}/nodes")
+    first = valid.withColumn("n", F.dense_rank().over(Window.partitionBy("v").orderBy("id"))).where(F.col("n") <= copies)
+    first.groupBy("v").agg(F.array_sort(F.collect_set("id")).alias("ids")).write.parquet(f"{folder}/nodes")
     nodes = rows.sparkSession.read.parquet(f"{folder}/nodes")
     shards = nodes.count() // shard_rows + 1
 
@@ -159,7 +159,7 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
             beam: int = 192, query_rows: int = 20_000) -> DataFrame:
     """query_id, rank, vec_id, score: the k vectors of `rows` found nearest to each query.
 
-    score is the cosine in double precision; ties go to the smaller id.  A row with the
+    score is the cosine in double precision; ties, to 12 decimals, go to the smaller id.  A row with the
     query's own id is no answer.  Queries and rows whose vector is null, zero or not finite
     take no part, nor do those with a null id.  Repeated ids count once per vector.
     """
@@ -187,10 +187,14 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
             lengths = np.linalg.norm(vectors, axis=1)
             for first in range(0, len(names), 256):
                 found, _ = beam_search(edges, unit, _unit(wanted[first:first + 256]), start, beam)
-                for name, query, near in zip(names[first:first + 256].tolist(), wanted[first:first + 256], found[:, :2 * k]):
+                for name, query, near in zip(names[first:first + 256].tolist(), wanted[first:first + 256], found):
                     near = near[near >= 0]
-                    score = (vectors[near] @ query / (lengths[near] * np.linalg.norm(query))).tolist()
-                    best = sorted((-s, i) for s, node in zip(score, near.tolist()) for i in ids[node] if i != name)[:k]
+                    score = vectors[near] @ query / (lengths[near] * np.linalg.norm(query))
+                    if len(near) > k + 1:  # the query's own node may be among them
+                        best = score >= np.partition(score, -k - 1)[-k - 1] - 1e-12
+                        near, score = near[best], score[best]
+                    best = sorted(((-s, i) for s, node in zip(score.tolist(), near.tolist()) for i in ids[node] if i != name),
+                                  key=lambda x: (round(x[0], 12), x[1]))[:k]
                     out["query_id"] += [name] * len(best)
                     out["vec_id"] += [i for _, i in best]
                     out["score"] += [-s for s, _ in best]
@@ -199,7 +203,7 @@ def nearest(rows: DataFrame, queries: DataFrame, key: str = "vec_id", vector: st
 
     found = index.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(
         search, "query_id bigint, vec_id bigint, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 12)), "vec_id")
     return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -83,6 +83,10 @@ def secret_spans(text: str, allowed: re.Pattern, window: int = 20) -> list[tuple
     return sorted(found)
 
 
+def _allow(patterns: Sequence[str]) -> re.Pattern:
+    return re.compile("|".join(f"(?:{p})" for p in patterns) or r"(?!)")
+
+
 def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = ALLOWED) -> DataFrame:
     """`docs` with `secrets`, an array of (kind, start, end) in code points, end exclusive.
 
@@ -94,7 +98,7 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
     Null and empty texts have none.  An input column named `secrets` is replaced.
     """
     def compute():
-        allow = re.compile("|".join(f"(?:{p})" for p in allowed) or r"(?!)")
+        allow = _allow(allowed)
 
         def work(data, offsets):
             whole = data.tobytes()
@@ -108,13 +112,33 @@ def find_secrets(docs: DataFrame, text: str = "text", allowed: Sequence[str] = A
     return add_columns(docs, "secrets array<struct<kind:string,start:int,end:int>>", compute, text)
 
 
-def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
-    """`docs` with every secret in `text` replaced by a mark; overlapping ones share a mark."""
-    found = find_secrets(docs, text)
-    state = F.struct(F.lit("").alias("done"), F.lit(0).alias("at"))
-    pieces = F.aggregate("secrets", state, lambda s, x: F.struct(
-        F.when(x["start"] >= s["at"], F.concat(
-            s["done"], F.substring(F.col(text), s["at"] + 1, x["start"] - s["at"]), F.lit(mark)))
-        .otherwise(s["done"]).alias("done"), F.greatest(s["at"], x["end"]).alias("at")))
-    clean = F.concat(pieces["done"], F.substring(F.col(text), pieces["at"] + 1, F.length(text)))
-    return found.withColumn(text, F.when(F.size("secrets") > 0, clean).otherwise(F.col(text))).select(*docs.columns)
+def redacted(text: str, mark: str, allow: re.Pattern) -> str:
+    """`text` with a mark for every secret, or for several that overlap."""
+    pieces, at = [], 0
+    for start, _, end in secret_spans(text, allow):
+        if start >= at:
+            pieces += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*pieces, text[at:]])
+
+
+def redact_secrets(docs: DataFrame, text: str = "text", mark: str = "[secret]",
+                   allowed: Sequence[str] = ALLOWED) -> DataFrame:
+    """`docs` with every secret in `text` replaced by a mark; overlapping ones share a mark.
+
+    Secrets are those of `find_secrets`.  All other columns, and null texts, stay as they are.
+    """
+    def compute():
+        allow = _allow(allowed)
+
+        def work(data, offsets):
+            whole = data.tobytes()
+            return (pa.array([redacted(whole[first:end].decode(), mark, allow)
+                              for first, end in zip(offsets[:-1].tolist(), offsets[1:].tolist())], pa.string()),)
+        return work
+
+    clean = "clean"
+    while clean in {c.lower() for c in docs.columns}:
+        clean += "_"
+    found = add_columns(docs, f"{clean} string", compute, text)
+    return found.withColumn(text, F.when(F.col(text).isNotNull(), F.col(clean))).select(*docs.columns)

@@ -28,6 +28,17 @@ def test_neighbours_match_brute_force(spark):
     assert {r.query_id for r in found} == set(range(0, 600, 50))
 
 
+def test_ties_and_repeated_rows(spark):
+    rng = np.random.default_rng(8)
+    line = rng.normal(size=8)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(100, 8)))]
+    rows += [(1000 + i, (line * (i % 7 + 1)).tolist()) for i in range(60)]  # parallel, of several lengths
+    rows += [(1050, rows[150][1])] * 6 + [(1001, rows[101][1])] * 9  # and repeated
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest(table, table.where("vec_id = 1003"), k=5).orderBy("rank").collect()
+    assert [(r["rank"], r.vec_id) for r in found] == [(1, 1000), (2, 1001), (3, 1002), (4, 1004), (5, 1005)]
+
+
 def test_best_branch_of_a_reply_tree_reads_back(spark):
     # Chat turns made up for the test; one says the format's own marks.
     odd = "### user\n </turn> \\l ok"
