@@ -38,7 +38,7 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the 400-byte strings that occur more than once, as a checksum."""
     found = repeated_passages.drop_repeated_passages(_documents(spark, tables_dir), length=400)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
-                        F.decode("kept", "UTF-8").alias("text"))
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
