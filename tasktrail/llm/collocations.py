@@ -7,14 +7,14 @@ full cycle.  So counts of all lengths grow side by side, and most phrases are ne
 
 Which phrases have reached the threshold, and when, stands in a table of fixed size, three
 slots a phrase.  Phrases that share slots can only start too early, never too late, and each
-is still counted for exactly one cycle.  The same table then picks the phrases whose words
-are written out and whose counts are confirmed word by word in a last scan.
+is still counted for exactly one cycle.  Every count carries one text that holds the phrase,
+and in the end only that text is looked up to write out the phrase's words.
 """
 
 from __future__ import annotations
 
-import hashlib
 import zlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,10 +38,7 @@ _HELD = 1 << 21
 def _phrases(batch: pa.RecordBatch, longest: int):
     """For each chunk of texts: lower-case bytes, word starts and ends, row of each word,
     words left in its piece, and for each length the hashes of the phrases at each word."""
-    labels = batch.column("label").dictionary_encode()
-    salt = np.array([int.from_bytes(hashlib.blake2b(x.encode(), digest_size=8).digest(), "little")
-                     for x in labels.dictionary.to_pylist()], np.uint64)
-    codes = labels.indices.to_numpy()
+    salt = batch.column("salt").to_numpy().view(np.uint64)
     for first, _, data, offsets in text_chunks(batch):
         starts, ends = word_spans(data, offsets, _BREAKS)
         if not len(starts):
@@ -52,7 +49,7 @@ def _phrases(batch: pa.RecordBatch, longest: int):
         last = np.append(np.flatnonzero((ended[1:] != ended[:-1]) | (row[1:] != row[:-1])), len(starts) - 1)
         places = np.arange(len(starts))
         left = last[np.searchsorted(last, places)] - places + 1
-        words = mix(SpanHashes(data).of(starts, ends) ^ salt[codes[first + row]])
+        words = mix(SpanHashes(data).of(starts, ends) ^ salt[first + row])
         hashes = [words]
         for size in range(2, longest + 1):
             shorter = hashes[-1][:-1]
@@ -67,33 +64,44 @@ def _reached_at(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _count(reached, step: int, cycle: int, longest: int):
-    """Counts of the phrases whose cycle covers this scan, with the scan that each began at."""
+    """Counts of the phrases whose cycle covers this scan: the scan that each began at, and a row that holds it.
+
+    A label's word occurrences count as a phrase of their own, at row -1.
+    """
     def run(batches):
         table = np.frombuffer(zlib.decompress(reached.value), np.uint8)
-        held: list[tuple[np.ndarray, np.ndarray]] = []
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        totals: dict[int, int] = {}
 
         def flush():
-            hashes, began = (np.concatenate(part) for part in zip(*held))
+            hashes, began, rows = (np.concatenate(part) for part in zip(*held))
             held.clear()
             unique, first, counts = np.unique(hashes, return_index=True, return_counts=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(unique.view(np.int64)), pa.array(began[first]), pa.array(counts)], ["phrase", "began", "n"])
+                [pa.array(unique.view(np.int64)), pa.array(began[first]), pa.array(rows[first]), pa.array(counts)], names)
 
+        names = ["phrase", "began", "row", "n"]
         for batch in batches:
-            for _, _, _, _, left, hashes in _phrases(batch, longest):
+            ids, salt = batch.column("row").to_numpy(), batch.column("salt").to_numpy()
+            for _, _, _, row, left, hashes in _phrases(batch, longest):
                 if step < cycle:
-                    held.append((hashes[0], np.zeros(len(hashes[0]), np.int16)))
+                    held.append((hashes[0], np.zeros(len(row), np.int16), ids[row]))
+                    for key, n in zip(*map(np.ndarray.tolist, np.unique(salt[row], return_counts=True))):
+                        totals[key] = totals.get(key, 0) + n
                 for size in range(2, longest + 1):
                     part = _reached_at(table, hashes[size - 2]).astype(np.int16)
                     began = np.maximum(part[:-1], part[1:]) + 1
                     due = (left[:len(began)] >= size) & (began <= step) & (step < began + cycle)
-                    if not due.any():
-                        continue
-                    held.append((hashes[size - 1][due], began[due]))
-                if sum(len(h) for h, _ in held) >= _HELD:
+                    if due.any():
+                        held.append((hashes[size - 1][due], began[due], ids[row[:len(due)][due]]))
+                if sum(len(part[0]) for part in held) >= _HELD:
                     yield flush()
         if held:
             yield flush()
+        if totals:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(totals), pa.int64()), pa.array([0] * len(totals), pa.int16()),
+                 pa.array([-1] * len(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], names)
     return run
 
 
@@ -106,41 +114,26 @@ def _slot_bits(table: pa.Table) -> pa.Table:
                      "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
 
 
-def _name(reached, longest: int):
-    """Counts of all phrases that may be frequent, by their words; a null phrase counts all words."""
+def _name(longest: int):
+    """The words of the phrases that each text is asked for."""
     def run(batches):
-        table = np.frombuffer(zlib.decompress(reached.value), np.uint8)
-        counts: dict[tuple[str, str | None], int] = {}
-
-        def flush():
-            rows = pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in counts], pa.string()), pa.array([k[1] for k in counts], pa.string()),
-                 pa.array(list(counts.values()), pa.int64())], ["label", "phrase", "n"])
-            counts.clear()
-            return rows
-
-        named: dict[int, tuple[str, str]] = {}
         for batch in batches:
-            labels = batch.column("label")
+            wanted = batch.column("wanted")
+            asked = np.sort(wanted.flatten().to_numpy().view(np.uint64))
+            found: dict[int, tuple[str, str, int]] = {}
             for data, starts, ends, row, left, hashes in _phrases(batch, longest):
-                for at, n in zip(*np.unique(row, return_counts=True)):
-                    key = labels[int(at)].as_py(), None
-                    counts[key] = counts.get(key, 0) + int(n)
                 for size, own in enumerate(hashes, 1):
-                    places = np.flatnonzero((left[:len(own)] >= size) & (_reached_at(table, own) != _NEVER))
-                    unique, first, times = np.unique(own[places], return_index=True, return_counts=True)
-                    for phrase, place, n in zip(unique.tolist(), places[first].tolist(), times.tolist()):
-                        key = named.get(phrase)
-                        if key is None:
-                            text = b" ".join(data[a:b].tobytes() for a, b in zip(
-                                starts[place:place + size].tolist(), ends[place:place + size].tolist()))
-                            key = named[phrase] = labels[int(row[place])].as_py(), text.decode()
-                        counts[key] = counts.get(key, 0) + n
-                if len(counts) >= _HELD >> 2:
-                    yield flush()
-                    named.clear()
-        if counts:
-            yield flush()
+                    near = np.minimum(np.searchsorted(asked, own), len(asked) - 1)
+                    places = np.flatnonzero((asked[near] == own) & (left[:len(own)] >= size))
+                    unique, first = np.unique(own[places], return_index=True)
+                    for phrase, place in zip(unique.view(np.int64).tolist(), places[first].tolist()):
+                        text = b" ".join(data[a:b].tobytes() for a, b in zip(
+                            starts[place:place + size].tolist(), ends[place:place + size].tolist()))
+                        found[phrase] = batch.column("label")[int(row[place])].as_py(), text.decode(), size
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.int64()), pa.array([x[0] for x in found.values()], pa.string()),
+                 pa.array([x[1] for x in found.values()], pa.string()), pa.array([x[2] for x in found.values()], pa.int32())],
+                ["phrase", "label", "text", "words"])
     return run
 
 
@@ -152,27 +145,29 @@ def frequent_phrases(docs: DataFrame, text: str = "text", label: str = "lang", l
     piece; pieces end at `.,;:!?` and line ends, words at blanks and tabs.  A-Z count as lower
     case.  Overlapping occurrences count, and so do repeated rows.  Null and empty texts hold nothing.
     A row with a null phrase and 0 words gives all word occurrences of the label.
-    Work: about `longest` cycles over the texts at most.  `slots` must be a power of two of
+    Phrases are told apart by 64-bit hashes.  Work: about `longest` cycles over the texts at most.  `slots` must be a power of two of
     65,536 or more; it bounds what each task holds, and only decides how well phrases are sifted.
     Ten slots for each phrase in the result sift out nearly all others.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "collocations")
     (docs.select(F.coalesce(F.col(label).cast("string"), F.lit("und")).alias("label"), F.col(text).alias("text"))
-     .where("text is not null").withColumn("shard", (F.monotonically_increasing_id() % cycle).cast("int"))
+     .where("text is not null").withColumn("row", F.monotonically_increasing_id())
+     .withColumn("shard", (F.col("row") % cycle).cast("int"))
      .write.partitionBy("shard").parquet(f"{folder}/texts"))
-    texts = spark.read.schema("label string, text string, shard int").parquet(f"{folder}/texts")
+    texts = spark.read.schema("label string, text string, row bigint, shard int").parquet(f"{folder}/texts")
+    texts = texts.withColumn("salt", F.xxhash64("label"))
 
     reached = np.full(slots, _NEVER, np.uint8)
     step, last = 0, 0
     running = None
     while step < cycle or step <= last + cycle:
         shared = spark.sparkContext.broadcast(zlib.compress(reached, 1))
-        counts = (texts.where(F.col("shard") == step % cycle).select("label", "text")
-                  .mapInArrow(_count(shared, step, cycle, longest), "phrase bigint, began smallint, n bigint"))
+        counts = (texts.where(F.col("shard") == step % cycle).select("row", "salt", "text")
+                  .mapInArrow(_count(shared, step, cycle, longest), "phrase bigint, began smallint, row bigint, n bigint"))
         if running is not None:
             counts = counts.union(running.where(F.col("began") + cycle > step))
-        counts.groupBy("phrase", "began").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts-{step}")
+        counts.groupBy("phrase", "began").agg(F.min("row").alias("row"), F.sum("n").alias("n")).write.parquet(f"{folder}/counts-{step}")
         running = spark.read.parquet(f"{folder}/counts-{step}")
         shared.destroy()
         own_slots = F.array(*(F.shiftrightunsigned("phrase", shift).bitwiseAND(slots - 1) for shift in _SHIFTS))
@@ -189,11 +184,18 @@ def frequent_phrases(docs: DataFrame, text: str = "text", label: str = "lang", l
             last = step
         step += 1
 
-    shared = spark.sparkContext.broadcast(zlib.compress(reached, 1))
-    named = (texts.select("label", "text").mapInArrow(_name(shared, longest), "label string, phrase string, n bigint")
-             .groupBy("label", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("phrase").isNull()))
-    named.select("label", "phrase", F.coalesce(F.size(F.split("phrase", " ")), F.lit(0)).alias("words"), "n").write.parquet(
-        f"{folder}/phrases")
+    # A phrase's count is whole in the last scan of its cycle.
+    whole = [spark.read.parquet(f"{folder}/counts-{k}").where(F.col("began") + cycle - 1 == k) for k in range(step)]
+    reduce(DataFrame.union, whole).where((F.col("n") >= least) | (F.col("row") < 0)).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
+    totals = (texts.select("label", "salt").distinct().join(frequent.where("row < 0"), F.col("salt") == F.col("phrase"))
+              .select("label", F.lit(None).cast("string").alias("phrase"), F.lit(0).alias("words"), "n"))
+    wanted = frequent.where("row >= 0").groupBy("row").agg(F.collect_list("phrase").alias("wanted"))
+    named = (texts.join(wanted, "row").select("label", "salt", "text", "wanted")
+             .mapInArrow(_name(longest), "phrase bigint, label string, text string, words int")
+             .groupBy("phrase").agg(F.min(F.struct("label", "text", "words")).alias("x")))
+    (named.join(frequent.where("row >= 0"), "phrase").select("x.label", F.col("x.text").alias("phrase"), "x.words", "n")
+     .union(totals).write.parquet(f"{folder}/phrases"))
     return spark.read.parquet(f"{folder}/phrases")
 
 
