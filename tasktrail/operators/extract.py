@@ -21,7 +21,7 @@ elements in one place.  Removing a subtree only clears the ``alive`` flag of
 its nodes, so node ids keep their pre-order meaning: the subtree of element
 ``e`` is the id range ``e.node_id .. e.end_id``, and any subtree sum is the
 difference of two running sums in document order - one window per page and
-one equi-join, instead of a row per (node, ancestor) pair.
+one equi-join (:mod:`tasktrail.operators.subtrees`).
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tasktrail.operators.subtrees import (TEXT, before, inside, subtree_text, up_to_here, with_subtree_sums)
+
 # Class and id patterns of the readability heuristics (case-insensitive,
 # unanchored), as the service configures them.
 UNLIKELY = "combx|comment|disqus|foot|header|menu|meta|nav|rss|shoutbox|sidebar|sponsor"
@@ -43,7 +45,6 @@ _BLOCK_TAG = "^(a|blockquote|dl|div|img|ol|p|pre|table|ul)"
 _WS = r"(?U)\s+"
 _EDGE_WS = r"^(?U)\s+|(?U)\s+$"
 MIN_PARAGRAPH = 25
-TEXT = "#text"
 ROOT = "#document"
 
 
@@ -73,58 +74,31 @@ def tag_score(tag: Column) -> Column:
 
 
 def with_alive(nodes: DataFrame) -> DataFrame:
-    """The node table with an ``alive`` flag (all true when not yet present) and,
-    per text node, its collapsed length ``tl`` and comma count ``tc``, computed
-    once for every later stage."""
+    """The node table with an ``alive`` flag (all true when not yet present) and what
+    later stages need of each text node, computed once: its length ``tl`` with white
+    space collapsed, its commas ``tc``, those at its end ``te``, and whether it holds
+    anything before them, ``tx``."""
     if "alive" in nodes.columns:
         return nodes
-    is_text = F.col("tag") == TEXT
-    return (nodes.withColumn("alive", F.lit(True))
-            .withColumn("tl", F.when(is_text, F.length(F.regexp_replace("text", _WS, " ")))
-                        .otherwise(0))
-            .withColumn("tc", F.when(is_text, F.length("text")
-                                     - F.length(F.regexp_replace("text", ",", "")))
-                        .otherwise(0)))
+    text = F.when(F.col("tag") == TEXT, F.regexp_replace("text", _WS, " ")).otherwise("")
+    body = F.rtrim(F.rtrim("_text"), F.lit(","))
+    return (nodes.withColumns({"alive": F.lit(True), "_text": text})
+            .withColumns({"tl": F.length("_text"),
+                          "tc": F.length("_text") - F.length(F.replace("_text", F.lit(","))),
+                          "te": F.length(F.rtrim("_text")) - F.length(body),
+                          "tx": body != ""})
+            .drop("_text"))
 
 
 def _is_element(tag: Column) -> Column:
     return ~tag.isin(TEXT, ROOT)
 
 
-def _mark_dead(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Clear ``alive`` on the subtrees of ``roots`` (``page_key, root``).
-
-    The roots of a page travel as one small array joined by ``page_key``; a
-    node dies when it or one of its ancestors is in it.
-    """
-    sets = roots.groupBy("page_key").agg(F.collect_set("root").alias("_dead"))
-    hit = F.arrays_overlap(F.concat("ancestors", F.array("node_id")), F.col("_dead"))
-    return (nodes.join(sets, "page_key", "left")
-            .withColumn("alive", F.col("alive") & ~F.coalesce(hit, F.lit(False)))
-            .drop("_dead"))
-
-
-def _keep_inside(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Clear ``alive`` on every node outside the subtrees of ``roots``."""
-    sets = roots.groupBy("page_key").agg(F.collect_set("node_id").alias("_keep"))
-    hit = F.arrays_overlap(F.concat("ancestors", F.array("node_id")), F.col("_keep"))
-    return (nodes.join(sets, "page_key", "left")
-            .withColumn("alive", F.col("alive") & F.coalesce(hit, F.lit(False)))
-            .drop("_keep"))
-
-
-def subtree_sums(nodes: DataFrame, values: dict[str, Column]) -> DataFrame:
-    """``page_key, node_id`` and, per name, the sum of its value over the node's
-    strict descendants: running sum at ``end_id`` minus running sum at the node."""
-    w = (Window.partitionBy("page_key").orderBy("node_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cum = nodes.select("page_key", "node_id", "end_id",
-                       *[F.sum(v).over(w).alias(k) for k, v in values.items()])
-    ends = cum.select("page_key", F.col("node_id").alias("end_id"),
-                      *[F.col(k).alias(f"_end_{k}") for k in values])
-    return (cum.join(ends, ["page_key", "end_id"])
-            .select("page_key", "node_id",
-                    *[(F.col(f"_end_{k}") - F.col(k)).alias(k) for k in values]))
+def _without(nodes: DataFrame, root: Column) -> DataFrame:
+    """Clear ``alive`` on the nodes for which ``root`` is true and all they enclose."""
+    return (nodes.withColumn("_root", F.coalesce(root, F.lit(False)))
+            .withColumn("alive", F.col("alive") & ~F.col("_root") & ~inside(F.col("_root")))
+            .drop("_root"))
 
 
 def body_of(nodes: DataFrame) -> DataFrame:
@@ -145,47 +119,25 @@ def prune_boilerplate(nodes: DataFrame, keep_unlikely: bool = False,
     the intended "and not MAYBE" test.  ``body`` is never removed.  A ``div``
     whose original content holds no element named by _BLOCK_TAG becomes ``p``.
     """
-    nodes = with_alive(nodes)
-    blocks = subtree_sums(nodes, {"_blocks": F.when(
+    blocks = with_subtree_sums(with_alive(nodes), {"_blocks": F.when(
         _is_element(F.col("tag")) & F.col("tag").rlike(_BLOCK_TAG), 1).otherwise(0)})
-    to_p = (blocks.filter(F.col("_blocks") == 0).select("page_key", "node_id")
-            .withColumn("_to_p", F.lit(True)))
-    renamed = (nodes.join(to_p, ["page_key", "node_id"], "left")
-               .withColumn("tag", F.when((F.col("tag") == "div") & F.col("_to_p"), F.lit("p"))
-                           .otherwise(F.col("tag")))
-               .drop("_to_p"))
+    renamed = (blocks.withColumn("tag", F.when((F.col("tag") == "div") & (F.col("_blocks") == 0), "p")
+                                 .otherwise(F.col("tag")))
+               .drop("_blocks"))
     if keep_unlikely:
         return renamed
     m = _match_string(F.col("cls"), F.col("eid"))
     maybe = m.rlike(_rx(MAYBE))
-    cond = m.rlike(_rx(UNLIKELY)) & (~maybe if negate_maybe else maybe)
-    roots = (nodes.filter(_is_element(F.col("tag")) & cond & ~F.col("tag").isin("body", "html"))
-             .select("page_key", F.col("node_id").alias("root")))
-    return _mark_dead(renamed, roots)
+    return _without(renamed, _is_element(F.col("tag")) & ~F.col("tag").isin("body", "html")
+                    & m.rlike(_rx(UNLIKELY)) & (~maybe if negate_maybe else maybe))
 
 
 def element_text(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Exact inner text of selected elements: their live text nodes in document
-    order, a space at block boundaries, white-space runs as one space, trimmed.
-
-    ``roots`` (``page_key, node_id``) travel per page as a small array; each
-    text node keeps only the roots among its ancestors.
-    """
-    sets = roots.groupBy("page_key").agg(F.collect_set("node_id").alias("_roots"))
-    texts = (nodes.filter((F.col("tag") == TEXT) & F.col("alive"))
-             .join(sets, "page_key")
-             .select("page_key", F.col("node_id").alias("tid"),
-                     F.concat(F.when(F.col("space_before"), F.lit(" ")).otherwise(F.lit("")),
-                              F.col("text")).alias("text"),
-                     F.explode(F.filter("_roots", lambda r: F.array_contains(F.col("ancestors"), r)))
-                     .alias("node_id")))
-    joined = (texts.groupBy("page_key", "node_id")
-              .agg(F.array_join(F.transform(
-                  F.array_sort(F.collect_list(F.struct("tid", "text"))),
-                  lambda s: s["text"]), "").alias("raw")))
-    clean = F.regexp_replace(F.regexp_replace(F.col("raw"), _WS, " "), _EDGE_WS, "")
-    return (roots.select("page_key", "node_id").join(joined, ["page_key", "node_id"], "left")
-            .select("page_key", "node_id", F.coalesce(clean, F.lit("")).alias("text")))
+    """Exact inner text of selected elements (``page_key, node_id``): their live text
+    nodes in document order, a space at block boundaries, white-space runs as one
+    space, trimmed."""
+    clean = F.regexp_replace(F.regexp_replace("text", _WS, " "), _EDGE_WS, "")
+    return subtree_text(nodes, roots).withColumn("text", clean)
 
 
 def comma_pieces(text: Column) -> Column:
@@ -199,34 +151,31 @@ def _names_video() -> Column:
     return F.concat_ws(" ", "src", "href", "text").rlike(_rx(VIDEO))
 
 
-def block_features(nodes: DataFrame) -> DataFrame:
-    """Per live element: ``text_len``, ``link_len``, ``density``, ``pieces``,
-    ``weight``, descendant counts of ``img, li, p, input, embed`` and of all media
-    (``img, embed, object``), and how often it or its content names a video page.
-
-    Lengths add up per text node with white space collapsed, so a subtree's
-    length is a sum, not a concatenation; pieces count its commas.  All of
-    them are running-sum differences over the live nodes.
-    """
-    nodes = with_alive(nodes)
-    return _block_features(nodes)
+FEATURES = "text_len link_len density pieces weight n_img n_li n_p n_input n_embed n_media n_video".split()
 
 
-def _block_features(nodes: DataFrame) -> DataFrame:
+def with_features(nodes: DataFrame) -> DataFrame:
+    """The node table with FEATURES as columns, meant for its live elements."""
+    nodes = with_alive(nodes)
     live_text = F.col("alive") & (F.col("tag") == TEXT)
     tl = F.when(live_text, F.col("tl")).otherwise(0)
-    anchors = (nodes.filter((F.col("tag") == "a") & F.col("alive")).groupBy("page_key")
-               .agg(F.collect_set("node_id").alias("_anchors")))
-    n = nodes.join(anchors, "page_key", "left").withColumn(
-        "in_a", F.coalesce(F.arrays_overlap("ancestors", "_anchors"), F.lit(False)))
+    # Commas that end a text can go on in the next text node, unless a space stands between.
+    spaced = F.last(F.when(live_text & (F.col("tl") > 0), F.col("text").rlike(r"(?U)\s$")), ignorenulls=True)
+    settled = F.last(F.when(live_text & (F.col("tx") | (F.col("_spaced") & (F.col("te") > 0))),
+                            F.col("_commas") - F.col("te")), ignorenulls=True)
+    n = (nodes.drop(*FEATURES)
+         .withColumns({"_in_a": inside(F.col("alive") & (F.col("tag") == "a")),
+                       "_spaced": F.col("space_before") | F.coalesce(spaced.over(before()), F.lit(False)),
+                       "_commas": F.sum(F.when(live_text, F.col("tc")).otherwise(0)).over(up_to_here())})
+         .withColumn("_ending", F.col("_commas") - F.coalesce(settled.over(up_to_here()), F.lit(0))))
 
     def count(cond: Column) -> Column:
         return F.when(F.col("alive") & cond, 1).otherwise(0)
 
-    sums = subtree_sums(n, {
+    sums = with_subtree_sums(n, {
         "text_len": tl,
-        "link_len": F.when(F.col("in_a"), tl).otherwise(0),
-        "commas": F.when(live_text, F.col("tc")).otherwise(0),
+        "link_len": F.when(F.col("_in_a"), tl).otherwise(0),
+        "pieces": F.when(live_text, F.col("tc")).otherwise(0),
         "n_img": count(F.col("tag") == "img"),
         "n_li": count(F.col("tag") == "li"),
         "n_p": count(F.col("tag") == "p"),
@@ -234,20 +183,29 @@ def _block_features(nodes: DataFrame) -> DataFrame:
         "n_embed": count((F.col("tag") == "embed") & ~_names_video()),
         "n_media": count(F.col("tag").isin("img", "embed", "object")),
         "n_video": count(_names_video()),
-    })
-    text_len = F.col("text_len").cast("long")
-    # Links count for themselves and what encloses them, not for the elements they hold.
-    link_len = F.when(F.col("in_a") & (F.col("tag") != "a"), 0).otherwise(F.col("link_len")).cast("long")
+    }, at_end=("_ending",))
+    return (sums.withColumns({
+                # Links count for themselves and what encloses them, not for the elements they hold.
+                "link_len": F.when(F.col("_in_a") & (F.col("tag") != "a"), 0).otherwise(F.col("link_len")),
+                "pieces": F.col("pieces") + 1 - F.least("pieces", "end__ending"),
+                "weight": class_weight(F.col("cls"), F.col("eid")),
+                "n_video": F.col("n_video") + F.when(_names_video(), 1).otherwise(0)})
+            .withColumn("density", F.coalesce(F.try_divide("link_len", "text_len"), F.lit(0.0)))
+            .drop("_in_a", "_spaced", "_commas", "_ending", "end__ending"))
+
+
+def block_features(nodes: DataFrame) -> DataFrame:
+    """Per live element: ``text_len``, ``link_len``, ``density``, ``pieces``,
+    ``weight``, descendant counts of ``img, li, p, input, embed`` and of all media
+    (``img, embed, object``), and how often it or its content names a video page.
+
+    Lengths add up per text node with white space collapsed, so a subtree's length is
+    a sum, not a concatenation.  ``pieces`` are the parts of the text between commas;
+    commas at its end make none.
+    """
+    n = nodes if FEATURES[0] in nodes.columns else with_features(nodes)
     return (n.filter(F.col("alive") & _is_element(F.col("tag")))
-            .select("page_key", "node_id", "parent_id", "tag", "cls", "eid", "src", "href", "text", "in_a")
-            .join(sums, ["page_key", "node_id"])
-            .select("page_key", "node_id", "parent_id", "tag",
-                    text_len.alias("text_len"), link_len.alias("link_len"),
-                    F.coalesce(F.try_divide(link_len, text_len), F.lit(0.0)).alias("density"),
-                    (F.col("commas") + 1).alias("pieces"),
-                    class_weight(F.col("cls"), F.col("eid")).alias("weight"),
-                    "n_img", "n_li", "n_p", "n_input", "n_embed", "n_media",
-                    (F.col("n_video") + F.when(_names_video(), 1).otherwise(0)).alias("n_video"), "src"))
+            .select("page_key", "node_id", "parent_id", "tag", *FEATURES, "src"))
 
 
 def paragraph_texts(nodes: DataFrame) -> DataFrame:
@@ -261,8 +219,7 @@ def paragraph_points(nodes: DataFrame, texts: DataFrame | None = None) -> DataFr
     characters: ``1 + pieces + min(len div 100, 3)`` to the parent (level 0)
     and half, rounded down, to the grandparent (level 1)."""
     paras = nodes.filter((F.col("tag") == "p") & F.col("alive")).select(
-        "page_key", "node_id", "parent_id",
-        F.try_element_at("ancestors", F.lit(-2)).alias("grand_id"))
+        "page_key", "node_id", "parent_id", "grand_id")
     text = texts if texts is not None else element_text(nodes, paras)
     scored = (paras.join(text, ["page_key", "node_id"])
               .filter(F.length("text") >= MIN_PARAGRAPH)
@@ -270,7 +227,7 @@ def paragraph_points(nodes: DataFrame, texts: DataFrame | None = None) -> DataFr
                           + F.least(F.floor(F.length("text") / 100), F.lit(3)).cast("int")))
     parent = scored.select("page_key", F.col("parent_id").alias("cand"), F.col("s").alias("points"),
                            F.col("node_id").alias("first_p"), F.lit(0).alias("level"))
-    grand = (scored.filter(F.col("grand_id").isNotNull() & (F.col("grand_id") > 0))
+    grand = (scored.filter(F.col("grand_id") > 0)
              .select("page_key", F.col("grand_id").alias("cand"),
                      F.floor(F.col("s") / 2).cast("int").alias("points"),
                      F.col("node_id").alias("first_p"), F.lit(1).alias("level")))
@@ -354,7 +311,9 @@ def main_text(nodes: DataFrame, selected: DataFrame, separator: str = " ") -> Da
 
 def article_nodes(nodes: DataFrame, selected: DataFrame) -> DataFrame:
     """The node table with only the selected blocks' subtrees left alive."""
-    return _keep_inside(nodes, selected.select("page_key", "node_id"))
+    chosen = nodes.join(selected.select("page_key", "node_id", F.lit(True).alias("_chosen")), ["page_key", "node_id"], "left")
+    keep = F.coalesce("_chosen", F.lit(False))
+    return chosen.withColumn("alive", F.col("alive") & (keep | inside(keep))).drop("_chosen", *FEATURES)
 
 
 def clean_article(article: DataFrame) -> DataFrame:
@@ -363,20 +322,14 @@ def clean_article(article: DataFrame) -> DataFrame:
 
     An ``h2`` is lone when it is the only one outside what the first three remove.
     """
-    feats = block_features(article)
-    first = feats.filter(F.col("tag").isin("form", "h1")
-                         | ((F.col("tag") == "object") & (F.col("n_video") == 0)))
-    gone = first.groupBy("page_key").agg(F.collect_set("node_id").alias("_gone"))
-    h2 = (article.filter((F.col("tag") == "h2") & F.col("alive")).join(gone, "page_key", "left")
-          .filter(~F.coalesce(F.arrays_overlap("ancestors", "_gone"), F.lit(False)))
-          .groupBy("page_key").agg(F.count(F.lit(1)).alias("n_h2")))
-    then = (feats.join(h2, "page_key", "left")
-            .filter(((F.col("tag") == "h2") & (F.col("n_h2") == 1))
+    feats = with_features(article)
+    first = F.col("alive") & (F.col("tag").isin("form", "h1") | ((F.col("tag") == "object") & (F.col("n_video") == 0)))
+    h2s = F.count_if(F.col("alive") & (F.col("tag") == "h2") & ~F.col("_gone")).over(Window.partitionBy("page_key"))
+    return _without(feats.withColumn("_gone", inside(first)).withColumn("_h2s", h2s),
+                    first | ((F.col("tag") == "h2") & (F.col("_h2s") == 1))
                     | ((F.col("tag") == "iframe") & (F.col("n_video") == 0))
                     | (F.col("tag").isin("h2", "h3", "h4", "h5", "h6")
-                       & ((F.col("weight") < 0) | (F.col("density") > 0.33)))))
-    return _mark_dead(article, first.unionByName(then, allowMissingColumns=True)
-                      .select("page_key", F.col("node_id").alias("root")))
+                       & ((F.col("weight") < 0) | (F.col("density") > 0.33)))).drop("_gone", "_h2s", *FEATURES)
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -396,32 +349,28 @@ def drop_junk_blocks(article: DataFrame, body_roots: DataFrame | None = None,
     round, which keeps the plan linear in the number of rounds.
     """
     current = article
+    if body_roots is not None:
+        current = current.join(body_roots.select("page_key", "node_id", F.lit(True).alias("_wrap")),
+                               ["page_key", "node_id"], "left")
+    else:
+        current = current.withColumn("_wrap", F.lit(None).cast("boolean"))
+    few_pieces = ((F.col("n_img") > F.col("n_p"))
+                  | ((F.col("_block") != "ul") & (F.col("n_li") - 100 > F.col("n_p")))
+                  | (F.col("n_input") > F.floor(F.col("n_p") / 3))
+                  | ((F.col("text_len") < 25) & ((F.col("n_img") == 0) | (F.col("n_img") > 2)))
+                  | ((F.col("weight") < 25) & (F.col("density") > 0.2))
+                  | ((F.col("weight") > 25) & (F.col("density") > 0.5))
+                  | ((F.col("n_embed") == 1) & (F.col("text_len") < 75))
+                  | (F.col("n_embed") > 1))
     for tag in ("table", "ul", "div"):
-        feats = block_features(current)
-        if body_roots is not None and tag == "div":
-            feats = (feats.join(body_roots.withColumn("_wrap", F.lit(True)),
-                                ["page_key", "node_id"], "left")
-                     .withColumn("tag", F.when(F.col("_wrap"), F.lit("div"))
-                                 .otherwise(F.col("tag"))).drop("_wrap"))
-        blocks = feats.filter(F.col("tag") == tag)
-        is_list = F.col("tag").isin("ul", "ol")
-        junk = ((F.col("weight") < 0)
-                | ((F.col("pieces") < 10)
-                   & ((F.col("n_img") > F.col("n_p"))
-                      | (~is_list & (F.col("n_li") - 100 > F.col("n_p")))
-                      | (F.col("n_input") > F.floor(F.col("n_p") / 3))
-                      | ((F.col("text_len") < 25) & ((F.col("n_img") == 0) | (F.col("n_img") > 2)))
-                      | ((F.col("weight") < 25) & (F.col("density") > 0.2))
-                      | ((F.col("weight") > 25) & (F.col("density") > 0.5))
-                      | ((F.col("n_embed") == 1) & (F.col("text_len") < 75))
-                      | (F.col("n_embed") > 1))))
-        roots = blocks.filter(junk).select("page_key", F.col("node_id").alias("root"))
-        current = materialize(_mark_dead(current, roots))
-    feats = block_features(current)
-    empty_p = (feats.filter((F.col("tag") == "p") & (F.col("text_len") == 0)
-                            & (F.col("n_media") == 0))
-               .select("page_key", F.col("node_id").alias("root")))
-    return _mark_dead(current, empty_p)
+        feats = with_features(current).withColumn(
+            "_block", F.when(F.col("_wrap") & (F.col("tag") != ROOT), "div").otherwise(F.col("tag")))
+        junk = (F.col("weight") < 0) | ((F.col("pieces") < 10) & few_pieces)
+        current = materialize(_without(feats, F.col("alive") & (F.col("_block") == tag) & junk).drop("_block", *FEATURES))
+    shown = F.col("tx") | (F.col("te") > 0)
+    held = with_subtree_sums(current, {"_held": F.when(
+        F.col("alive") & (shown | F.col("tag").isin("img", "embed", "object")), 1).otherwise(0)})
+    return _without(held, (F.col("tag") == "p") & (F.col("_held") == 0)).drop("_wrap", "_held")
 
 
 def article_links(cleaned: DataFrame) -> DataFrame:
@@ -434,14 +383,14 @@ def article_links(cleaned: DataFrame) -> DataFrame:
 
 def _pass(nodes: DataFrame, keep_unlikely: bool, separator: str, materialize) -> DataFrame:
     m = materialize
-    pruned = m(prune_boilerplate(nodes, keep_unlikely=keep_unlikely))
-    feats = m(block_features(pruned))
+    pruned = m(with_features(prune_boilerplate(nodes, keep_unlikely=keep_unlikely)))
+    feats = block_features(pruned)
     texts = m(paragraph_texts(pruned))
     scores = m(score_blocks(pruned, feats, texts))
     best = m(best_block(scores, pruned))
     selected = m(select_siblings(pruned, feats, scores, best, texts))
     content = main_text(pruned, selected, separator)
-    article = m(article_nodes(pruned, selected))
+    article = article_nodes(pruned, selected)
     body_roots = best.filter(F.col("is_body")).select("page_key", F.col("top_id").alias("node_id"))
     cleaned = drop_junk_blocks(m(clean_article(article)), body_roots, m)
     has_text = (cleaned.filter((F.col("tag") == TEXT) & F.col("alive")

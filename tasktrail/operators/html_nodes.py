@@ -9,19 +9,20 @@ block scoring - is joins and aggregations on the node table.
 ``nodes`` has one row per node, numbered in document (pre-order) order:
 
 ``page_key, node_id, parent_id, depth, tag, cls, eid, href, src, text,
-end_id, ancestors``
+end_id, grand_id, space_before``
 
 ``tag`` is ``#text`` for text nodes and ``#document`` for the root (id 0).
 ``space_before`` marks text nodes that follow a block boundary.
 ``end_id`` is the last node id inside the element, so the subtree of ``n``
-is ``n.node_id .. n.end_id``; ``ancestors`` lists the enclosing element ids
-from the root down.  ``href`` of an ``a`` element is resolved against the
-page URL.  Scripts, styles, stylesheet links and comments are not emitted;
+is ``n.node_id .. n.end_id``, and the elements around a node are those whose
+range holds it.  ``parent_id`` and ``grand_id`` are the nearest two, or -1.
+``href`` of an ``a`` element is resolved against the page URL.  Scripts, styles, stylesheet links and comments are not emitted;
 ``font`` becomes ``span``.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from html.parser import HTMLParser
 from urllib.parse import urljoin
 
@@ -42,10 +43,12 @@ NODE_SCHEMA = T.StructType([
     T.StructField("src", T.StringType()),
     T.StructField("text", T.StringType()),
     T.StructField("end_id", T.IntegerType()),
-    T.StructField("ancestors", T.ArrayType(T.IntegerType())),
+    T.StructField("grand_id", T.IntegerType()),
     T.StructField("space_before", T.BooleanType()),
 ])
 
+_END = NODE_SCHEMA.names.index("end_id")
+
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _SKIPPED = frozenset(("script", "style"))
 # Tags that may stand before the body.
@@ -86,6 +89,7 @@ class _Flattener(HTMLParser):
         self.rows: list[list] = []
         self.stack: list[int] = []
         self.tags: list[str] = []
+        self.open: dict[str, list[int]] = defaultdict(list)  # places in the stack, per tag
         self.skip: str | None = None
         self.pending_space = False
         self.has_body = False
@@ -94,6 +98,7 @@ class _Flattener(HTMLParser):
     def _emit(self, tag, cls, eid, href, src, text, container=False):
         node_id = len(self.rows)
         parent = self.stack[-1] if self.stack else -1
+        grand = self.stack[-2] if len(self.stack) > 1 else -1
         space = None
         if tag == "#text":
             space = self.pending_space
@@ -101,8 +106,9 @@ class _Flattener(HTMLParser):
         elif tag in _BLOCKS:
             self.pending_space = True
         self.rows.append([self.page_key, node_id, parent, len(self.stack), tag, cls, eid,
-                          href, src, text, node_id, list(self.stack), space])
+                          href, src, text, node_id, grand, space])
         if container:
+            self.open[tag].append(len(self.stack))
             self.stack.append(node_id)
             self.tags.append(tag)
         return node_id
@@ -111,16 +117,16 @@ class _Flattener(HTMLParser):
         last = len(self.rows) - 1
         while len(self.stack) > index:
             node = self.stack.pop()
-            self.tags.pop()
-            self.rows[node][10] = last
+            self.open[self.tags.pop()].pop()
+            self.rows[node][_END] = last
+
+    def _innermost(self, names) -> int:
+        """Place in the stack of the innermost open element called one of ``names``, or -1."""
+        return max((self.open[n][-1] for n in names if self.open.get(n)), default=-1)
 
     def _find_open(self, names, scope) -> int:
-        for i in range(len(self.tags) - 1, 0, -1):
-            if self.tags[i] in names:
-                return i
-            if self.tags[i] in scope:
-                return -1
-        return -1
+        found = self._innermost(names)
+        return found if found >= self._innermost(scope) else -1
 
     def _open_body(self):
         """Start the body that the markup leaves out, outside any open head."""
@@ -184,17 +190,16 @@ class _Flattener(HTMLParser):
             tag = "span"
         if tag in ("html", "body", "head"):
             return
-        for i in range(len(self.tags) - 1, 0, -1):
-            if self.tags[i] == tag:
-                self._pop_to(i)
-                if tag in _BLOCKS:
-                    self.pending_space = True
-                return
+        i = self._innermost((tag,))
+        if i > 0:
+            self._pop_to(i)
+            if tag in _BLOCKS:
+                self.pending_space = True
 
     def handle_data(self, data):
         if self.skip or not data:
             return
-        if data.strip() and "title" not in self.tags:
+        if data.strip() and not self.open.get("title"):
             self._open_body()
         self._emit("#text", None, None, None, None, data)
 

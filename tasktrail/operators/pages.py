@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasktrail.functions.urls import host_of, url_key
+from tasktrail.operators.subtrees import inside, subtree_text
 
 STATUS_OK = "ok"
 
@@ -95,24 +96,6 @@ def dangling_by_host(edges: DataFrame) -> DataFrame:
             .withColumn("share", (F.col("dangling") / F.col("links")).cast("double")))
 
 
-def subtree_text(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Concatenated text of each root's subtree, in document order.
-
-    ``roots`` has ``page_key, node_id``.  A page's roots travel as one small
-    array; each text node keeps the roots among its ancestors.
-    """
-    sets = roots.groupBy("page_key").agg(F.collect_set("node_id").alias("_roots"))
-    texts = (nodes.filter(F.col("tag") == "#text").join(sets, "page_key")
-             .select("page_key", F.col("node_id").alias("tid"),
-                     F.concat(F.when(F.col("space_before"), F.lit(" ")).otherwise(F.lit("")),
-                              F.col("text")).alias("text"),
-                     F.explode(F.filter("_roots", lambda r: F.array_contains(F.col("ancestors"), r)))
-                     .alias("node_id")))
-    return (texts.groupBy("page_key", "node_id")
-            .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("tid", "text"))),
-                                          lambda s: s["text"]), "").alias("text")))
-
-
 def clean_text(text: Column) -> Column:
     """Runs of white space as one space, ends trimmed; null when empty."""
     t = F.regexp_replace(F.regexp_replace(text, _WS, " "), _EDGE_WS, "")
@@ -132,22 +115,10 @@ def titles(nodes: DataFrame) -> DataFrame:
 def categories(nodes: DataFrame, box_id: str = "mw-normal-catlinks") -> DataFrame:
     """``page_key, categories``: texts of ``a`` elements inside an ``li`` inside a
     ``ul`` inside the element whose id is ``box_id``, in document order."""
-    elems = nodes.filter(F.col("tag") != "#text").select(
-        "page_key", F.col("node_id").alias("anc"), F.col("tag").alias("anc_tag"),
-        F.col("eid").alias("anc_eid"))
-    anchors = (nodes.filter(F.col("tag") == "a")
-               .select("page_key", "node_id", F.posexplode("ancestors").alias("p", "anc")))
-    chain = (anchors.join(elems, ["page_key", "anc"])
-             .groupBy("page_key", "node_id")
-             .agg(F.array_sort(F.collect_list(F.struct("p", "anc_tag", "anc_eid"))).alias("path")))
-    # Walk the ancestors from the root: box, then ul, then li.
-    state = F.aggregate(
-        "path", F.lit(0),
-        lambda s, a: (F.when((s == 0) & (a["anc_eid"] == box_id), F.lit(1))
-                      .when((s == 1) & (a["anc_tag"] == "ul"), F.lit(2))
-                      .when((s == 2) & (a["anc_tag"] == "li"), F.lit(3))
-                      .otherwise(s)))
-    hits = chain.filter(state == 3).select("page_key", "node_id")
+    parts = (nodes.withColumn("_in", inside(F.col("eid") == box_id))
+             .withColumn("_in", inside(F.col("_in") & (F.col("tag") == "ul")))
+             .withColumn("_in", inside(F.col("_in") & (F.col("tag") == "li"))))
+    hits = parts.filter(F.col("_in") & (F.col("tag") == "a")).select("page_key", "node_id")
     texts = subtree_text(nodes, hits)
     found = (hits.join(texts, ["page_key", "node_id"], "left")
              .groupBy("page_key")
