@@ -56,6 +56,35 @@ def as_written(text: Column, name: str, value: Column) -> Column:
     return F.when(value.rlike('^"?-?([0-9.eE+-]+|Infinity)"?$'), quoted[name]).otherwise(value)
 
 
+_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+)|(null)'
+
+
+def mark_values(text: Column) -> Column:
+    """Valid JSON with "s" before every string, keys included, and before every number, now a string.
+
+    Read as strings, values then tell their type at any length: those that were no string or
+    number don't begin with s.  A null becomes "nulls", which tells it from an absent key.
+    """
+    return F.regexp_replace(text, _TOKEN, '"$3s$1$2"')
+
+
+def marked_text(value: Column) -> Column:
+    """The text of a string or number that `mark_values` marked, null for other values."""
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
+
+
+def read_marked(text: Column, schema: str) -> Column:
+    """The struct ``schema`` of a text from `mark_values`."""
+    return F.from_json(text, schema, _STRICT)
+
+
+def unescape(text: Column) -> Column:
+    """``text`` read as the inside of a JSON string; unchanged where that is not valid."""
+    held = F.from_json(F.concat(F.lit('["'), text, F.lit('"]')), "array<string>", _STRICT)
+    return F.when(text.contains("\\") & text.rlike(r'(?s)^(?:[^"\\]++|\\.)*+$'), F.coalesce(F.get(held, F.lit(0)), text)
+                  ).otherwise(text)
+
+
 def _type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
