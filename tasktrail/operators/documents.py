@@ -31,9 +31,11 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def decode_doc_events(raw: DataFrame) -> DataFrame:
+def decode_doc_events(raw: DataFrame, repeats: bool = False) -> DataFrame:
     """Decode ``file_events(seq, arrived_at, body)``, one row per distinct ``seq``.
 
+    With ``repeats`` rows sent again stay, so a stream need not remember every body.
+
     Reasons, first failing only: ``json`` (null or not strict JSON),
     ``not_object``, ``no_filename`` and ``no_task`` (absent, null or not a
     string).  ``user`` and ``content`` are taken as sent; a numeric content
@@ -44,7 +46,8 @@ def decode_doc_events(raw: DataFrame) -> DataFrame:
               .when(J.json_string(v["filename"]).isNull(), F.lit("no_filename"))
               .when(J.json_string(v["task"]).isNull(), F.lit("no_task")))
     ok = F.col("reason").isNull()
-    return (raw.select("seq", "arrived_at", "body").distinct()
+    rows = raw.select("seq", "arrived_at", "body")
+    return ((rows if repeats else rows.distinct())
             .withColumn("_v", _once(J.parse_object(
                 F.col("body"), "filename variant, task variant, user string, content string")))
             .withColumn("reason", reason)
