@@ -87,3 +87,20 @@ def test_bodies_of_any_length_and_strict_json(spark):
     assert [rows[i].reason for i in (2, 6, 7, 8, 9)] == ["json", "json", "not_object", "not_object", "json"]
     assert rows[3].reason is None and rows[3].task == "u"
     assert [rows[i].content for i in (4, 5, 10)] == ["1.50", "1e5", "1.50"]
+
+
+def test_terms_are_counted_within_their_document(spark):
+    docs = spark.createDataFrame([("t", "a", "b a B c b"), ("t", "none", " - "), ("t", "null", None), ("u", "a", "x")],
+                                 "task string, id string, content string")
+    postings = I.build_postings(docs)
+    assert sorted(map(tuple, postings.collect())) == [
+        ("a", "t", "a", 1, 5), ("b", "t", "a", 3, 5), ("c", "t", "a", 1, 5), ("x", "u", "a", 1, 1)]
+    assert "Aggregate" not in postings._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rejects_need_no_join(spark):
+    rejects = D.file_rejects(D.decode_doc_events(_events(spark, BODIES)))
+    assert {r.seq: r.reason for r in rejects.collect() if r.reason} == {
+        4: "json", 5: "not_object", 6: "no_filename", 7: "json", 8: "empty_id"}
+    assert all(r.body == BODIES[r.seq - 1] for r in rejects.collect())
+    assert "Join" not in rejects._jdf.queryExecution().executedPlan().toString()
