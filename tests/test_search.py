@@ -67,3 +67,10 @@ def test_top_k_ties_by_id(spark):
     reqs = _requests(spark, ["w~t"]).filter("reason is null")
     hits = Q.search(reqs.select("request_id", "task", "first_word"), w, "first_word").collect()
     assert sorted((h.rank, h.id) for h in hits) == [(i + 1, f"d{i:02d}") for i in range(10)]
+
+
+def test_no_postings_or_hits_are_broadcast(spark):
+    reqs = _requests(spark, ["spark~t1", "spark other~t1"]).filter("reason is null").select("request_id", "task", "first_word")
+    for found in (Q.search, Q.term_match):
+        plan = found(reqs, _index(spark), "first_word")._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
