@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tasktrail.functions.columns import shuffled
 from tasktrail.functions.text import tokens
 
 SHINGLE = 3
@@ -96,7 +97,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.5) -> DataFrame:
                 .alias("bucket")))).alias("b"))
     bands = bands.select("set_id", "b.band", "b.bucket")
     a = bands.alias("a")
-    b = bands.alias("b")
+    b = shuffled(bands).alias("b")
     cand = (a.join(b, (F.col("a.band") == F.col("b.band"))
                    & (F.col("a.bucket") == F.col("b.bucket"))
                    & (F.col("a.set_id") < F.col("b.set_id")))
@@ -106,7 +107,7 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.5) -> DataFrame:
     rb = reps.select(F.col("set_id").alias("sb"), F.col("shingles").alias("xb"))
     inter = F.size(F.array_intersect("xa", "xb"))
     sim = inter / (F.size("xa") + F.size("xb") - inter)
-    rep_pairs = (cand.join(ra, "sa").join(rb, "sb")
+    rep_pairs = (cand.join(shuffled(ra), "sa").join(shuffled(rb), "sb")
                  .select("sa", "sb", sim.cast("double").alias("similarity"))
                  .filter(F.col("similarity") >= min_similarity))
     same = sets.select("set_id", "task", "id")
@@ -115,9 +116,9 @@ def near_duplicates(docs: DataFrame, min_similarity: float = 0.5) -> DataFrame:
                      F.col("id").alias("ia"))
     db = same.select(F.col("set_id").alias("sb"), F.col("task").alias("tb"),
                      F.col("id").alias("ib"))
-    across = rep_pairs.join(da, "sa").join(db, "sb").select("ta", "ia", "tb", "ib",
+    across = rep_pairs.join(shuffled(da), "sa").join(shuffled(db), "sb").select("ta", "ia", "tb", "ib",
                                                              "similarity")
-    within = (da.join(db, (F.col("sa") == F.col("sb")))
+    within = (da.join(shuffled(db), (F.col("sa") == F.col("sb")))
               .filter(F.struct("ta", "ia") != F.struct("tb", "ib"))
               .select("ta", "ia", "tb", "ib", F.lit(1.0).alias("similarity")))
     pairs = across.unionByName(within)

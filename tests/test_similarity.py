@@ -44,3 +44,10 @@ def test_exact_duplicates(spark):
                                "task string, id string, content string")
     rows = sorted(map(tuple, S.exact_duplicates(df).collect()))
     assert rows == [("s", "b", 2, "s", "b"), ("t", "a", 2, "s", "b")]
+
+
+def test_no_table_of_shingles_or_bands_is_broadcast(spark):
+    docs = spark.createDataFrame([("t", "a", "one two three four"), ("t", "b", "one two three four five")],
+                                 "task string, id string, content string")
+    plan = S.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
