@@ -39,8 +39,6 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rejected input row of every feed with its reason and raw value."""
     urls = R.decode_requests(read_table(spark, tables_dir, "url_requests"))
     docs = D.decode_doc_events(read_table(spark, tables_dir, "file_events"))
-    empty_ids = (D.file_documents(docs).filter(F.col("reason").isNotNull())
-                 .select("seq", "reason").join(docs.select("seq", "body"), "seq"))
     searches = Q.decode_searches(read_table(spark, tables_dir, "search_requests"))
     forms = R.submissions_to_requests(read_table(spark, tables_dir, "form_submissions"))
     uploads = D.decode_uploads(read_table(spark, tables_dir, "upload_bodies"))
@@ -48,9 +46,7 @@ def rejected_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad_responses = responses.withColumn(
         "reason", F.when(A.activity_items(F.col("body")).isNull(), F.lit("json")))
     return (FD.quarantine("url_requests", urls, "seq", F.col("line"))
-            .unionByName(FD.quarantine("file_events",
-                                       docs.select("seq", "reason", "body").unionByName(empty_ids),
-                                       "seq", F.col("body")))
+            .unionByName(FD.quarantine("file_events", D.file_rejects(docs), "seq", F.col("body")))
             .unionByName(FD.quarantine("search_requests", searches, "request_id", F.col("args")))
             .unionByName(FD.quarantine("form_submissions", forms, "sub_id", F.col("url")))
             .unionByName(FD.quarantine("upload_bodies", uploads, "upload_id", F.col("body")))
