@@ -6,7 +6,9 @@ import html
 import re
 
 import duckdb
+import pyarrow as pa
 
+from tasktrail.operators import html_nodes as H
 from tasktrail.plans.pages import page_titles, wiki_categories
 
 
@@ -37,3 +39,12 @@ def test_categories_match_regex_reading(spark, sf001):
                              for a in re.findall(r"<a[^>]*>(.*?)</a>", li, re.S)]
         assert got[sid] == cats, sid
     assert boxes > 0
+
+
+def test_nodes_leave_in_small_batches():
+    pages = pa.RecordBatch.from_pylist([{"page_key": k, "base_url": "https://a.example/", "html": "<p>x</p>" * 2000}
+                                        for k in range(20)])
+    parts = list(H._flatten_batches([pages]))
+    assert max(part.num_rows for part in parts) < 15_000
+    rows = [list(row.values()) for part in parts for row in part.to_pylist()]
+    assert rows == [row for k in range(20) for row in H.flatten_html(k, "https://a.example/", "<p>x</p>" * 2000)]
