@@ -74,3 +74,19 @@ def test_no_postings_or_hits_are_broadcast(spark):
     for found in (Q.search, Q.term_match):
         plan = found(reqs, _index(spark), "first_word")._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+HITS = "request_id bigint, task string, rank int, id string, score double"
+
+
+def test_documents_of_hits_are_not_broadcast(spark):
+    hits = spark.createDataFrame([(0, "t1", 1, "a", 1.0)], HITS)
+    docs = spark.createDataFrame([("t1", "a", "u", "text"), ("t1", "b", "u", "more")],
+                                 "task string, id string, user string, content string")
+    found = Q.with_documents(hits, docs)
+    assert [tuple(r) for r in found.collect()] == [(0, 1, "a", 1.0, "t1", "u", "text")]
+    assert "Broadcast" not in _plan(found)
