@@ -90,3 +90,9 @@ def test_documents_of_hits_are_not_broadcast(spark):
     found = Q.with_documents(hits, docs)
     assert [tuple(r) for r in found.collect()] == [(0, 1, "a", 1.0, "t1", "u", "text")]
     assert "Broadcast" not in _plan(found)
+
+
+def test_hits_are_not_broadcast_to_be_counted(spark):
+    reqs = _requests(spark, ["spark~t1", "none~t1"]).filter("reason is null")
+    hits = spark.createDataFrame([(0, "t1", 1, "a", 1.0)], HITS)
+    assert "Broadcast" not in _plan(Q.hit_counts(reqs, hits))
