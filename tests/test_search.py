@@ -96,3 +96,4 @@ def test_hits_are_not_broadcast_to_be_counted(spark):
     reqs = _requests(spark, ["spark~t1", "none~t1"]).filter("reason is null")
     hits = spark.createDataFrame([(0, "t1", 1, "a", 1.0)], HITS)
     assert "Broadcast" not in _plan(Q.hit_counts(reqs, hits))
+    assert "Broadcast" not in _plan(Q.zero_hit_queries(reqs, hits))
