@@ -104,3 +104,11 @@ def test_rejects_need_no_join(spark):
         4: "json", 5: "not_object", 6: "no_filename", 7: "json", 8: "empty_id"}
     assert all(r.body == BODIES[r.seq - 1] for r in rejects.collect())
     assert "Join" not in rejects._jdf.queryExecution().executedPlan().toString()
+
+
+def test_term_weights_are_not_broadcast(spark):
+    docs = spark.createDataFrame([("t", "a", "b a b"), ("u", "c", "a")], "task string, id string, content string")
+    postings = I.build_postings(docs)
+    top = I.top_terms_per_task(postings, I.term_statistics(postings, docs))
+    assert {(r.task, r.rank, r.term) for r in top.collect()} == {("t", 1, "b"), ("t", 2, "a"), ("u", 1, "a")}
+    assert "Broadcast" not in top._jdf.queryExecution().executedPlan().toString()
