@@ -97,3 +97,11 @@ def test_hits_are_not_broadcast_to_be_counted(spark):
     hits = spark.createDataFrame([(0, "t1", 1, "a", 1.0)], HITS)
     assert "Broadcast" not in _plan(Q.hit_counts(reqs, hits))
     assert "Broadcast" not in _plan(Q.zero_hit_queries(reqs, hits))
+
+
+def test_search_of_suggestions_broadcasts_no_postings(spark):
+    variants = spark.createDataFrame([(0, 0, "spark", "t1"), (0, 1, "other stream", "t1")],
+                                     "request_id bigint, variant int, query string, task string")
+    hits = Q.search(variants, _index(spark), "query")
+    assert sorted((h.variant, h.rank, h.id) for h in hits.collect()) == [(0, 1, "b"), (0, 2, "a"), (1, 1, "c"), (1, 2, "a")]
+    assert "Broadcast" not in _plan(hits)
