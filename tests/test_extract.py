@@ -87,3 +87,10 @@ def test_anchors_in_noscript_and_headings_full_of_links(spark):
     assert {r.href for r in nodes.filter("tag = 'a'").collect()} == {"http://x.example/n", "http://x.example/h"}
     left = {r.tag for r in X.reliable_checkpoint(X.clean_article(nodes)).filter("alive").collect()}
     assert not left & {"h4", "form"}
+
+
+def test_choosing_and_cleaning_an_article_shuffles_its_page_once(spark, nodes):
+    chosen = X.chosen_blocks(X.prune_boilerplate(X.reliable_checkpoint(nodes)))
+    cleaned = X.drop_junk_blocks(X.clean_article(X.article_nodes(chosen).drop(*X.FEATURES, *X.CHOICE)))
+    plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
