@@ -8,12 +8,13 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tasktrail.operators import crawl as C
 from tasktrail.operators import documents as D
 from tasktrail.operators import search as Q
 from tasktrail.operators.page_rank import page_rank
-from tasktrail.plans.crawl import CrawlRun, page_documents_of
+from tasktrail.plans.crawl import CrawlRun, page_documents_of, page_rows, with_page_texts
 from tasktrail.plans.search import SearchIndex
 from tasktrail.plans.store import index_records
 
@@ -55,6 +56,19 @@ def test_rows_of_pages_and_files(store):
         ("other", "notes.txt"): ("file", None, "notes.txt", None, "apple", "bob", 4)}
 
 
+def test_page_texts_are_not_shuffled_once_per_task(run):
+    plan = page_documents_of(run)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("SortMergeJoin")]
+
+
+def test_pages_are_stored_first_and_get_their_texts_then(spark, run, store):
+    file = spark.createDataFrame([("t", HOME, "file", HOME, None, "newer", "bob", 8)], "task string, id string, kind string, "
+                                 "file string, title string, content string, user string, seq bigint")
+    rows = D.union_documents(page_rows(run), file, ["snapshot_id"])
+    newest = D.upsert_documents(None, rows, rows.columns).filter("kind = 'page'").drop("title", "content")
+    assert with_page_texts(run, newest).collect() == store.filter(F.col("id") == NEXT + "#part").collect()
+
+
 def test_search_ranks_pages_and_files_of_the_task(spark, store):
     asked = spark.createDataFrame([(1, "t", "Apple"), (2, "none", "apple")], "request_id int, task string, first_word string")
     hits = Q.search(asked, SearchIndex(store).weighted_for(asked, "first_word"), "first_word").orderBy("rank").collect()
