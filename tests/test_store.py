@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import json
 import math
@@ -69,6 +70,12 @@ def test_pages_are_stored_first_and_get_their_texts_then(spark, run, store):
     assert with_page_texts(run, newest).collect() == store.filter(F.col("id") == NEXT + "#part").collect()
 
 
+def test_a_snapshot_given_twice_makes_one_document(run):
+    twice = copy.copy(run)
+    twice.fetch = run.fetch.union(run.fetch)
+    assert sorted((r.task, r.id) for r in page_documents_of(twice).collect()) == [("t", HOME), ("t", NEXT + "#part")]
+
+
 def test_search_ranks_pages_and_files_of_the_task(spark, store):
     asked = spark.createDataFrame([(1, "t", "Apple"), (2, "none", "apple")], "request_id int, task string, first_word string")
     hits = Q.search(asked, SearchIndex(store).weighted_for(asked, "first_word"), "first_word").orderBy("rank").collect()
