@@ -67,6 +67,18 @@ def test_fixture_graph(spark):
     assert ("t1", e) not in got
 
 
+def test_levels_store_page_numbers_instead_of_urls(spark, tmp_path):
+    seeds = spark.createDataFrame([("t", "http://e.test/a", "http://e.test/a#top", 1, "u", 1)],
+                                  "task string, url_key string, url string, depth int, user string, ord bigint")
+    fetch = spark.createDataFrame([("http://e.test/a", 5, "ok")], "url string, snapshot_id bigint, status string")
+    links = spark.createDataFrame([(5, 0, "http://e.test/b#z"), (5, 1, "http://e.test/b#c")],
+                                  "page_key bigint, pos int, href string")
+    visited = C.crawl(spark, seeds, fetch, links, f"{tmp_path}/v")
+    assert {(r.url, r.depth_left, r.status) for r in visited.collect()} == {
+        ("http://e.test/a#top", 1, "ok"), ("http://e.test/b#c", 0, "missing")}
+    assert not {"url", "url_key"} & set(spark.read.parquet(f"{tmp_path}/v").columns)
+
+
 def test_random_graphs_match_brute_force(spark):
     rnd = random.Random(7)
     urls = [f"http://e.test/p{i}" for i in range(25)]
