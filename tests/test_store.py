@@ -15,7 +15,7 @@ from tasktrail.operators import crawl as C
 from tasktrail.operators import documents as D
 from tasktrail.operators import search as Q
 from tasktrail.operators.page_rank import page_rank
-from tasktrail.plans.crawl import CrawlRun, page_documents_of, page_rows, with_page_texts
+from tasktrail.plans.crawl import CrawlRun, page_documents_of, page_rows, with_page_texts, write_documents
 from tasktrail.plans.search import SearchIndex
 from tasktrail.plans.store import index_records
 
@@ -76,6 +76,15 @@ def test_a_snapshot_given_twice_makes_one_document(run):
     assert sorted((r.task, r.id) for r in page_documents_of(twice).collect()) == [("t", HOME), ("t", NEXT + "#part")]
 
 
+def test_written_documents_keep_a_text_of_many_tasks_once(spark, tmp_path):
+    # Texts made up for the test: 100 of 20,000 characters, each in 20 tasks, side by side.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(625)), lambda i: F.md5(F.concat_ws(" ", "page", i))), "")
+    docs = spark.range(2000, numPartitions=1).withColumn("page", F.floor(F.col("id") / 20)).select("id", text.alias("content"))
+    written = write_documents(docs, f"{tmp_path}/docs")
+    assert written.select("content").distinct().count() == 100
+    assert sum(f.stat().st_size for f in (tmp_path / "docs").glob("*.parquet")) < 3_000_000
+
+
 def test_search_ranks_pages_and_files_of_the_task(spark, store):
     asked = spark.createDataFrame([(1, "t", "Apple"), (2, "none", "apple")], "request_id int, task string, first_word string")
     hits = Q.search(asked, SearchIndex(store).weighted_for(asked, "first_word"), "first_word").orderBy("rank").collect()
